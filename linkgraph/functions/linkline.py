@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 # White-space characters of the grammar: space, tab, carriage return.
 WHITE_SPACE_CLASS = "[ \\t\\r]"
 
-# The whole-line grammar as a Java regular expression.  ``\z`` is the absolute end of
-# the text; ``$`` would also accept a line ending in a line-separator character.
-WELL_FORMED_LINK_LINE = r"^[0-9]+:[ \t\r]+[0-9]+(?:[ \t\r]+[0-9]+)*[ \t\r]*\z"
+# The whole-line grammar as a Java regular expression.  After the colon and its white
+# space, a digit followed by any run of digits and white space is exactly "targets
+# separated by white space, optional trailing white space".  Only character classes are
+# repeated: Java matches a repeated group by recursion, which overflows the stack on a
+# line with tens of thousands of targets.  ``\z`` is the absolute end of the text; ``$``
+# would also accept a line ending in a line-separator character.
+WELL_FORMED_LINK_LINE = r"^[0-9]+:[ \t\r]+[0-9][0-9 \t\r]*\z"
 
 PARSED_TYPE = "struct<src:bigint,dsts:array<bigint>>"
 

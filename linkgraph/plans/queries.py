@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import degrees
 from linkgraph.operators.rank import initial_ranks as _initial_ranks
-from linkgraph.plans import analyses, ranking
+from linkgraph.plans import analyses, jobs, ranking
+from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
+from linkgraph.session import scratch_path
 from linkgraph.sources.links import quarantine_link_lines, scan_link_lines_strict
+from linkgraph.streaming import links as link_streams
+from linkgraph.streaming import titles as title_streams
 
 
 def _graph(spark: SparkSession, data_dir: str) -> LinkGraph:
@@ -218,3 +222,71 @@ def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.approx_in_degree_quantiles(_graph(spark, data_dir))
+
+
+# Jobs from dumps to files; each run writes into a new folder below the checkpoint folder.
+
+
+def title_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return jobs.title_index_job(spark, g.title_lines, scratch_path(spark, "title-index"))
+
+
+def in_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return jobs.in_links_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "in-links"), n=100)
+
+
+def rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return jobs.rank_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "rank"), 0.85, 2, 100)
+
+
+# Submitted runs
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/run_requests.parquet")
+
+
+def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_requests.validate_run_requests(_requests(spark, data_dir))
+
+
+def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_requests.run_requested_reports(
+        _graph(spark, data_dir), _requests(spark, data_dir), scratch_path(spark, "requested-reports")
+    )
+
+
+# Streams: the folder's tables read as streams of Parquet files.
+
+
+def streaming_link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "link-quarantine-stream")
+    link_streams.quarantine_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
+    return link_streams.read_quarantine(spark, folder)
+
+
+def streaming_in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "in-link-count-stream")
+    link_streams.in_link_count_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
+    return link_streams.read_counts(spark, folder)
+
+
+def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _graph(spark, data_dir)
+    folder = scratch_path(spark, "top-in-links-stream")
+    link_streams.in_link_count_stream(
+        link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"),
+        folder,
+        titles=g.titles,
+        leaderboard_n=100,
+    )
+    return link_streams.read_leaderboard(spark, folder)
+
+
+def streaming_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "title-index-stream")
+    title_streams.stage_title_stream(title_streams.read_title_stream(spark, data_dir, glob="title_lines.parquet"), folder)
+    return title_streams.staged_title_index(spark, folder).titles
