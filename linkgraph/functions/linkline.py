@@ -23,7 +23,8 @@ WHITE_SPACE_CLASS = "[ \\t\\r]"
 # would also accept a line ending in a line-separator character.
 WELL_FORMED_LINK_LINE = r"^[0-9]+:[ \t\r]+[0-9][0-9 \t\r]*\z"
 
-PARSED_TYPE = "struct<src:bigint,dsts:array<bigint>>"
+# Only a run of 19 or more digits can overflow a signed 64-bit id.
+LONG_DIGIT_RUN = "[0-9]{19}"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,18 +38,37 @@ def link_line_tokens(line: Column | str) -> Column:
     return F.array_remove(F.split(tail, WHITE_SPACE_CLASS + "+"), "")
 
 
+def link_line_source(line: Column | str) -> Column:
+    return F.substring_index(_col(line), ":", 1).try_cast("bigint")
+
+
+def link_line_targets(line: Column | str) -> Column:
+    """Target ids in line order; an id too large for 64 bits becomes NULL."""
+    return link_line_tokens(line).try_cast("array<bigint>")
+
+
+def is_well_formed(line: Column | str) -> Column:
+    """True for a well-formed line whose ids all fit 64 bits, else False (never NULL).
+
+    No higher-order function is used, so the expression compiles with whole-stage code
+    generation; the overflow test runs only for lines holding a run of 19 digits.
+    """
+    line = _col(line)
+    targets_fit = F.when(
+        line.rlike(LONG_DIGIT_RUN),
+        ~F.array_join(link_line_targets(line), " ", "-").contains("-"),
+    ).otherwise(F.lit(True))
+    ok = line.rlike(WELL_FORMED_LINK_LINE) & link_line_source(line).isNotNull() & targets_fit
+    return F.coalesce(ok, F.lit(False))
+
+
 def parse_link_line(line: Column | str) -> Column:
     """``struct<src, dsts>`` for a well-formed line, NULL for a malformed one.
 
     ``dsts`` keeps the targets in line order, repeats and self-links included.
-    A line whose ids overflow 64 bits counts as malformed.
     """
     line = _col(line)
-    src = F.substring_index(line, ":", 1).try_cast("bigint")
-    dsts = F.transform(link_line_tokens(line), lambda t: t.try_cast("bigint"))
-    ok = line.rlike(WELL_FORMED_LINK_LINE) & src.isNotNull() & ~F.exists(dsts, lambda d: d.isNull())
-    return F.when(ok, F.struct(src.alias("src"), dsts.alias("dsts")))
-
-
-def is_well_formed(line: Column | str) -> Column:
-    return parse_link_line(line).isNotNull()
+    return F.when(
+        is_well_formed(line),
+        F.struct(link_line_source(line).alias("src"), link_line_targets(line).alias("dsts")),
+    )

@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.functions.linkline import parse_link_line
+from linkgraph.functions.linkline import (
+    is_well_formed,
+    link_line_source,
+    link_line_targets,
+    parse_link_line,
+)
 
 LINK_LINES_SCHEMA = "path string, line_no bigint, line string"
 
@@ -28,20 +33,14 @@ def with_parsed(link_lines: DataFrame) -> DataFrame:
 
 def parse_link_lines(link_lines: DataFrame) -> DataFrame:
     """One row per well-formed line: (path, line_no, src, dsts), targets in line order."""
-    return (
-        with_parsed(link_lines)
-        .filter(F.col("parsed").isNotNull())
-        .select("path", "line_no", F.col("parsed.src").alias("src"), F.col("parsed.dsts").alias("dsts"))
+    return link_lines.filter(is_well_formed("line")).select(
+        "path", "line_no", link_line_source("line").alias("src"), link_line_targets("line").alias("dsts")
     )
 
 
 def quarantine_link_lines(link_lines: DataFrame) -> DataFrame:
     """Every malformed line with its file and line number, text unchanged."""
-    return (
-        with_parsed(link_lines)
-        .filter(F.col("parsed").isNull())
-        .select("path", "line_no", "line")
-    )
+    return link_lines.filter(~is_well_formed("line")).select("path", "line_no", "line")
 
 
 def scan_link_lines_strict(link_lines: DataFrame) -> DataFrame:
@@ -75,9 +74,15 @@ def link_edges(parsed_lines: DataFrame) -> DataFrame:
 
 
 def edges_from_lines(link_lines: DataFrame) -> DataFrame:
-    """Links of all well-formed lines of a (path, line_no, line) table."""
-    return link_edges(
-        with_parsed(link_lines.select("line"))
-        .filter(F.col("parsed").isNotNull())
-        .select(F.col("parsed.src").alias("src"), F.col("parsed.dsts").alias("dsts"))
+    """Links of all well-formed lines of a (path, line_no, line) table.
+
+    Lines are checked first and split once.  A well-formed line always has a target, so
+    ``explode_outer`` gives the same rows as ``explode`` here; it is used because it adds
+    no inferred non-empty-array filter, which the optimizer would push below the split
+    and so split every line twice.
+    """
+    return (
+        link_lines.select("line")
+        .filter(is_well_formed("line"))
+        .select(link_line_source("line").alias("src"), F.explode_outer(link_line_targets("line")).alias("dst"))
     )
