@@ -33,26 +33,29 @@ def top_n(df: DataFrame, score: str, n: int, id_col: str = "id") -> DataFrame:
     return df.orderBy(F.desc(score), F.asc(id_col)).limit(n)
 
 
-def with_titles(top: DataFrame, titles: DataFrame) -> DataFrame:
+def with_titles(top: DataFrame, titles: DataFrame, max_rows: int = ID_LIST_LIMIT) -> DataFrame:
     """Attach ``title`` to each top row; NULL when no page has the id.
 
-    ``top`` must be small (a top-n result).
+    ``top`` is a report of at most ``max_rows`` rows.  It is computed once and held as a
+    local table, and its ids filter the titles as a literal list, which a saved index
+    sorted by id can answer from Parquet statistics.  Longer reports are checkpointed and
+    matched with a broadcast semi-join instead.
     """
-    top = materialize(top)
-    ids = top.select("id")
-    count = ids.count()
-    if count <= ID_LIST_LIMIT:
-        wanted = [r["id"] for r in ids.collect()]
+    if max_rows <= ID_LIST_LIMIT:
+        rows = top.collect()
+        top = top.sparkSession.createDataFrame(rows, top.schema)
+        wanted = sorted({r["id"] for r in rows if r["id"] is not None})
         hits = titles.filter(F.col("id").isin(wanted)) if wanted else titles.limit(0)
     else:
-        hits = titles.join(F.broadcast(ids), "id", "left_semi")
+        top = materialize(top)
+        hits = titles.join(F.broadcast(top.select("id")), "id", "left_semi")
     return top.join(F.broadcast(hits.select("id", "title")), "id", "left")
 
 
 def titled_top_n(df: DataFrame, score: str, n: int, titles: DataFrame) -> DataFrame:
     """(id, title, score) for the top n rows, best first."""
     top = top_n(df.select("id", score), score, n)
-    return with_titles(top, titles).select("id", "title", score).orderBy(F.desc(score), F.asc("id"))
+    return with_titles(top, titles, n).select("id", "title", score).orderBy(F.desc(score), F.asc("id"))
 
 
 def with_place(report: DataFrame, score: str, name: str = "place") -> DataFrame:

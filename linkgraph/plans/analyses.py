@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +135,8 @@ def link_file_profile(graph: LinkGraph) -> DataFrame:
 def graph_summary(graph: LinkGraph) -> DataFrame:
     """One row profiling the graph and its dump.
 
-    Each figure is a distributed aggregation; only the scalars reach the driver.
+    The dump is parsed once: the links are persisted for the four aggregations that
+    read them (per source, per target, per pair, overall).  Only scalars reach the driver.
     """
     n = graph.num_pages
     parsed = with_parsed(graph.link_lines)
@@ -142,19 +144,27 @@ def graph_summary(graph: LinkGraph) -> DataFrame:
         F.count(F.lit(1)),
         F.sum(F.when(F.col("parsed").isNull(), 1).otherwise(0)),
     ).first()
-    edges = graph.edges
-    known = (F.col("src").between(1, n)) & (F.col("dst").between(1, n))
-    links, known_count, self_count = edges.agg(
-        F.count(F.lit(1)),
-        F.sum(F.when(known, 1).otherwise(0)),
-        F.sum(F.when(F.col("src") == F.col("dst"), 1).otherwise(0)),
-    ).first()
-    distinct_pairs = edges.select("src", "dst").distinct().count()
-    known_edges = edges.filter(known)
-    with_out = known_edges.select("src").distinct().count()
-    with_in = known_edges.select("dst").distinct().count()
-    max_in = in_degree(edges).agg(F.max("in_links")).first()[0]
-    max_out = out_degree(edges).agg(F.max("out_degree")).first()[0]
+    known = (F.col("src").between(1, n) & F.col("dst").between(1, n)).cast("int")
+    edges = graph.edges.select("src", "dst", known.alias("known")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        links, known_count, self_count = edges.agg(
+            F.count(F.lit(1)), F.sum("known"), F.sum(F.when(F.col("src") == F.col("dst"), 1).otherwise(0))
+        ).first()
+        max_out, with_out = (
+            edges.groupBy("src")
+            .agg(F.count(F.lit(1)).alias("c"), F.max("known").alias("k"))
+            .agg(F.max("c"), F.sum("k"))
+            .first()
+        )
+        max_in, with_in = (
+            edges.groupBy("dst")
+            .agg(F.count(F.lit(1)).alias("c"), F.max("known").alias("k"))
+            .agg(F.max("c"), F.sum("k"))
+            .first()
+        )
+        distinct_pairs = edges.select("src", "dst").distinct().count()
+    finally:
+        edges.unpersist()
     row = (
         n,
         link_lines,
@@ -163,8 +173,8 @@ def graph_summary(graph: LinkGraph) -> DataFrame:
         known_count or 0,
         distinct_pairs,
         self_count or 0,
-        n - with_out,
-        n - with_in,
+        n - (with_out or 0),
+        n - (with_in or 0),
         max_in,
         max_out,
     )
@@ -182,7 +192,7 @@ def approx_top_in_links(graph: LinkGraph, n: int = 100, counters: int = 2000) ->
     Each estimate is within L / (counters + 1) of the true count (L = number of links).
     """
     estimates = heavy_hitters(graph.edges, "dst", counters).withColumnRenamed("estimate", "in_links_est")
-    return with_titles(top_n(estimates, "in_links_est", n), graph.titles).select("id", "title", "in_links_est")
+    return with_titles(top_n(estimates, "in_links_est", n), graph.titles, n).select("id", "title", "in_links_est")
 
 
 def approx_distinct_links(graph: LinkGraph, rsd: float = 0.005) -> DataFrame:

@@ -216,6 +216,10 @@ def approx_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.approx_top_in_links(_graph(spark, data_dir), 100)
 
 
+def approx_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.approx_rank_top(_graph(spark, data_dir), 0.85, 2, 100)
+
+
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.approx_distinct_links(_graph(spark, data_dir))
 

@@ -163,7 +163,7 @@ def rank_vs_in_links(graph: LinkGraph, damping: float = 0.85, iterations: int =
     placed = mine.join(F.broadcast(above), mine["in_links"] == above["t"], "left").select(
         "id", "in_links", (F.coalesce(F.col("more"), F.lit(0)) + 1).cast("bigint").alias("in_links_place")
     )
-    ranked = with_titles(top, graph.titles)
+    ranked = with_titles(top, graph.titles, n)
     from pyspark.sql import Window
 
     order = Window.orderBy(F.desc("rank"), F.asc("id"))
@@ -179,3 +179,13 @@ def rank_vs_in_links(graph: LinkGraph, damping: float = 0.85, iterations: int =
         )
         .orderBy("rank_place")
     )
+
+
+def approx_rank_top(graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n: int = 100) -> DataFrame:
+    """(id, title, rank_est): the n highest-ranked pages with their estimated ranks.
+
+    The estimate is the exact damped vector from the same iteration engine, so it carries
+    no sampling error; only the report is cut to the leaders.
+    """
+    ranks = rank_vector(graph, damping, iterations)
+    return titled_top_n(ranks, "rank", n, graph.titles).select("id", "title", F.col("rank").alias("rank_est"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.session import spread_input
 from linkgraph.functions.linkline import (
     is_well_formed,
     link_line_source,
@@ -23,7 +24,7 @@ LINK_LINES_SCHEMA = "path string, line_no bigint, line string"
 
 def read_link_lines(spark: SparkSession, path: str) -> DataFrame:
     """Link lines as a table of (path, line_no, line)."""
-    return spark.read.parquet(path).select("path", "line_no", "line")
+    return spread_input(spark.read.parquet(path).select("path", "line_no", "line"))
 
 
 def with_parsed(link_lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgraph.session import BROADCAST_LIMIT_BYTES, materialize, shuffle_partitions
+from linkgraph.session import BROADCAST_LIMIT_BYTES, materialize, shuffle_partitions, spread_input
 
 TITLE_LINES_SCHEMA = "path string, line_no bigint, title string"
 TITLE_INDEX_SCHEMA = "id bigint, title string"
@@ -23,7 +23,7 @@ TITLE_INDEX_SCHEMA = "id bigint, title string"
 
 def read_title_lines(spark: SparkSession, path: str) -> DataFrame:
     """Title lines as a table of (path, line_no, title)."""
-    return spark.read.parquet(path).select("path", "line_no", "title")
+    return spread_input(spark.read.parquet(path).select("path", "line_no", "title"))
 
 
 @dataclass

@@ -94,7 +94,7 @@ def in_link_count_stream(
         pool = pool.groupBy("id").agg(F.max("in_links").alias("in_links"))
         board = top_n(pool, "in_links", leaderboard_n)
         if titles is not None:
-            board = with_titles(board, titles)
+            board = with_titles(board, titles, leaderboard_n)
         else:
             board = board.withColumn("title", F.lit(None).cast("string"))
         board.select("id", "title", "in_links").coalesce(1).write.mode("overwrite").parquet(
