@@ -44,8 +44,12 @@ def top_out_degree(graph: LinkGraph, n: int = 100) -> DataFrame:
 
 
 def _page_class(graph: LinkGraph, linked: DataFrame) -> DataFrame:
-    """Pages (id, title) whose id is not in ``linked`` (a one-column id table)."""
-    return graph.titles.join(linked, "id", "left_anti").select("id", "title")
+    """Pages (id, title) whose id is not in ``linked`` (a one-column id table).
+
+    ``linked`` is deduplicated first: partial aggregation collapses repeats in each task,
+    so the anti-join shuffles at most one row per id and task instead of every link.
+    """
+    return graph.titles.join(linked.distinct(), "id", "left_anti").select("id", "title")
 
 
 def dangling_pages(graph: LinkGraph) -> DataFrame:

@@ -30,7 +30,7 @@ from linkgraph.operators.rank import (
     transitions_from_table,
 )
 from linkgraph.operators.topn import check_top_results, titled_top_n
-from linkgraph.plans.state import committed, fingerprint, open_job_folder
+from linkgraph.plans.state import JobFolder, committed
 from linkgraph.sources.links import edges_from_lines, quarantine_link_lines
 from linkgraph.sources.tables import write_report
 from linkgraph.sources.titles import index_titles, load_title_index, save_title_index
@@ -46,11 +46,6 @@ def title_index_job(spark: SparkSession, title_lines: DataFrame, folder: str) ->
     return load_title_index(spark, folder).titles
 
 
-def _write_once(spark: SparkSession, df_fn, path: str, writer) -> None:
-    if not committed(spark, path):
-        writer(df_fn(), path)
-
-
 def _parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -69,23 +64,22 @@ def in_links_job(
     once the counts are saved and returns None; the next run reports from them.
     """
     check_top_results(n)
-    folder = folder.rstrip("/")
-    manifest = {
-        "job": "in_links",
-        "link_lines": fingerprint(link_lines),
-        "title_lines": fingerprint(title_lines),
-        "top_results": n,
-    }
-    open_job_folder(spark, folder, manifest)
-    _write_once(spark, lambda: quarantine_link_lines(link_lines), f"{folder}/quarantine", _parquet)
-    _write_once(spark, lambda: in_degree(edges_from_lines(link_lines)), f"{folder}/in_links", _parquet)
+    job = JobFolder(
+        spark, folder, {"job": "in_links", "top_results": n}, {"link_lines": link_lines, "title_lines": title_lines}
+    )
+    links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
+    if not job.done("quarantine"):
+        _parquet(quarantine_link_lines(links), job.path("quarantine"))
+    index = index_titles(titles_in)
+    job.seal()
+    if not job.done("in_links"):
+        _parquet(in_degree(edges_from_lines(link_lines)), job.path("in_links"))
     if stop_after_counts:
         return None
-    counts = spark.read.schema("id bigint, in_links bigint").parquet(f"{folder}/in_links")
-    index = index_titles(title_lines)
+    counts = spark.read.schema("id bigint, in_links bigint").parquet(job.path("in_links"))
     report = titled_top_n(counts, "in_links", n, index.titles)
-    if not committed(spark, f"{folder}/report"):
-        write_report(report, "in_links", f"{folder}/report", mode="overwrite")
+    if not job.done("report"):
+        write_report(report, "in_links", job.path("report"), mode="overwrite")
     return report
 
 
@@ -107,40 +101,31 @@ def rank_job(
     check_damping(damping)
     check_iterations(iterations)
     check_top_results(n)
-    folder = folder.rstrip("/")
-    manifest = {
-        "job": "rank",
-        "link_lines": fingerprint(link_lines),
-        "title_lines": fingerprint(title_lines),
-        "damping_factor": float(damping),
-        "max_iterations": iterations,
-        "top_results": n,
-    }
-    open_job_folder(spark, folder, manifest)
-    _write_once(spark, lambda: quarantine_link_lines(link_lines), f"{folder}/quarantine", _parquet)
-
-    index = index_titles(title_lines)
+    options = {"job": "rank", "damping_factor": float(damping), "max_iterations": iterations, "top_results": n}
+    job = JobFolder(spark, folder, options, {"link_lines": link_lines, "title_lines": title_lines})
+    links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
+    if not job.done("quarantine"):
+        _parquet(quarantine_link_lines(links), job.path("quarantine"))
+    index = index_titles(titles_in)
+    job.seal()
     num_pages = index.num_pages
     page_ids = index.page_ids()
-    t_path = f"{folder}/transitions"
-    if committed(spark, t_path):
-        table = spark.read.schema(TRANSITIONS_SCHEMA).parquet(t_path)
-        stats = table.agg(F.count(F.lit(1))).first()[0]
-        hot_path = f"{folder}/hot_sources"
-        hot = [r["src"] for r in spark.read.parquet(hot_path).collect()] if committed(spark, hot_path) else []
-        transitions = transitions_from_table(table, hot, stats)
+    if job.done("transitions") and job.done("hot_sources"):
+        table = spark.read.schema(TRANSITIONS_SCHEMA).parquet(job.path("transitions"))
+        hot = [r["src"] for r in spark.read.parquet(job.path("hot_sources")).collect()]
+        transitions = transitions_from_table(table, hot, table.count())
     else:
         transitions = build_transitions(known_links(edges_from_lines(link_lines), num_pages))
-        transitions.table().write.mode("overwrite").parquet(t_path)
+        transitions.table().write.mode("overwrite").parquet(job.path("transitions"))
         spark.createDataFrame([(h,) for h in transitions.hot_sources], "src bigint").coalesce(1).write.mode(
             "overwrite"
-        ).parquet(f"{folder}/hot_sources")
+        ).parquet(job.path("hot_sources"))
 
     def round_path(k: int) -> str:
-        return f"{folder}/ranks/round={k}"
+        return job.path(f"ranks/round={k}")
 
     done = 0
-    while done < iterations and committed(spark, round_path(done + 1)):
+    while done < iterations and job.done(f"ranks/round={done + 1}"):
         done += 1
     start = None
     if done:
@@ -162,6 +147,6 @@ def rank_job(
         return None
     ranks = start.select("id", F.col("rank_0").alias("rank"))
     report = titled_top_n(ranks, "rank", n, index.titles)
-    if not committed(spark, f"{folder}/report"):
-        write_report(report, "rank", f"{folder}/report", mode="overwrite")
+    if not job.done("report"):
+        write_report(report, "rank", job.path("report"), mode="overwrite")
     return report

@@ -122,20 +122,37 @@ class TitleIndex:
         return spark.range(1, self.num_pages + 1).select(F.col("id").cast("bigint"))
 
 
-def index_titles(title_lines: DataFrame) -> TitleIndex:
-    """Number title lines continuously in path order: (id, title) for ids 1..N.
+def _number_lines(lines: DataFrame, files: TitleFiles, shift: int = 0) -> DataFrame:
+    """(id, title): each line's id is its file's first id plus its line number, minus one.
 
-    The per-file id table is broadcast when its measured size allows; otherwise the join
-    is a shuffle join, where adaptive execution splits a file holding many lines.
+    The per-file table is broadcast when its measured size allows.  Otherwise files are
+    split: a file holding more than half an even per-partition share of the lines is hot
+    (at most ``2 * partitions`` files can be), and hot files' offsets are broadcast to
+    their lines, while the remaining files join by a shuffle on path.
     """
-    files = title_file_offsets(title_lines)
-    base = files.offsets.select("path", (F.col("first_id") - 1).alias("id_base"))
+    base = files.offsets.select("path", (F.col("first_id") - 1 + F.lit(shift)).alias("id_base"))
+
+    def numbered(df: DataFrame, offsets: DataFrame) -> DataFrame:
+        return df.join(offsets, "path").select((F.col("id_base") + F.col("line_no")).alias("id"), "title")
+
     if files.fits_broadcast():
-        base = F.broadcast(base)
-    titles = title_lines.join(base, "path").select(
-        (F.col("id_base") + F.col("line_no")).alias("id"), "title"
+        return numbered(lines, F.broadcast(base))
+    partitions = shuffle_partitions(lines.sparkSession)
+    threshold = max(1, files.num_pages // (2 * partitions))
+    # Bounded by construction: at most num_pages / threshold files reach the threshold.
+    hot = [r["path"] for r in files.offsets.filter(F.col("lines") >= threshold).select("path").collect()]
+    if not hot:
+        return numbered(lines, base)
+    is_hot = F.col("path").isin(hot)
+    return numbered(lines.filter(~is_hot), base.filter(~is_hot)).unionByName(
+        numbered(lines.filter(is_hot), F.broadcast(base.filter(is_hot)))
     )
-    return TitleIndex(titles=titles, num_pages=files.num_pages, files=files)
+
+
+def index_titles(title_lines: DataFrame) -> TitleIndex:
+    """Number title lines continuously in path order: (id, title) for ids 1..N."""
+    files = title_file_offsets(title_lines)
+    return TitleIndex(titles=_number_lines(title_lines, files), num_pages=files.num_pages, files=files)
 
 
 def write_title_index(index: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -192,10 +209,7 @@ def append_title_lines(spark: SparkSession, folder: str, new_lines: DataFrame) -
                 "appending it would renumber existing pages"
             )
     shift = F.lit(current.num_pages).cast("bigint")
-    base = new_files.offsets.select("path", (F.col("first_id") - 1 + shift).alias("id_base"))
-    if new_files.fits_broadcast():
-        base = F.broadcast(base)
-    added = new_lines.join(base, "path").select((F.col("id_base") + F.col("line_no")).alias("id"), "title")
+    added = _number_lines(new_lines, new_files, current.num_pages)
     write_title_index(added, f"{folder}/titles", mode="append")
     new_files.offsets.select(
         "path", "lines", (F.col("first_id") + shift).alias("first_id"), (F.col("last_id") + shift).alias("last_id")

@@ -67,3 +67,13 @@ def test_index_matches_row_number_over_sample_table(spark, data_root):
     expected = lines.select(F.row_number().over(Window.orderBy("path", "line_no")).alias("id"), "title")
     got = index_titles(lines).titles
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_large_file_table_path_numbers_hot_files_the_same(spark, monkeypatch):
+    import linkgraph.sources.titles as titles_module
+
+    # Pretend the per-file table is too large to broadcast, so hot files take their own path.
+    monkeypatch.setattr(titles_module, "BROADCAST_LIMIT_BYTES", 0)
+    rows = [("a", i, f"a{i}") for i in range(1, 501)] + [(f"f{j:02d}", 1, f"f{j}") for j in range(30)]
+    got = sorted(tuple(r) for r in index_titles(spark.createDataFrame(rows, SCHEMA)).titles.collect())
+    assert got == [(i, f"a{i}") for i in range(1, 501)] + [(501 + j, f"f{j}") for j in range(30)]
