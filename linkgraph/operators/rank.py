@@ -218,6 +218,8 @@ def iterate_ranks(
     for b in dampings:
         check_damping(b)
     check_iterations(iterations)
+    if num_pages == 0:
+        return page_ids.select("id", *[F.lit(0.0).alias(c) for c in rank_columns(len(dampings))])
     save = save_round or (lambda k, v: materialize(v))
     state = start
     for k in range(start_round + 1, iterations + 1):
@@ -229,7 +231,8 @@ def dense_vector(state: DataFrame | None, page_ids: DataFrame, num_pages: int, c
     """The vector as (id, rank_j...), materializing the implicit uniform start if needed."""
     if state is not None:
         return state
-    return page_ids.select("id", *[F.lit(1.0 / num_pages).alias(c) for c in rank_columns(count)])
+    start = 1.0 / num_pages if num_pages else 0.0
+    return page_ids.select("id", *[F.lit(start).alias(c) for c in rank_columns(count)])
 
 
 # Single-step building blocks, for inspecting one round on its own.
@@ -237,7 +240,7 @@ def dense_vector(state: DataFrame | None, page_ids: DataFrame, num_pages: int, c
 
 def initial_ranks(page_ids: DataFrame, num_pages: int) -> DataFrame:
     """(id, rank): every page starts at 1/N."""
-    return page_ids.select("id", F.lit(1.0 / num_pages).alias("rank"))
+    return page_ids.select("id", F.lit(1.0 / num_pages if num_pages else 0.0).alias("rank"))
 
 
 def contributions(transitions: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -255,8 +258,9 @@ def rank_inflow(contribs: DataFrame) -> DataFrame:
 def damp(inflow: DataFrame, page_ids: DataFrame, num_pages: int, damping: float) -> DataFrame:
     """(id, rank) = damping * inflow + (1 - damping) / N for every page, inflow 0 if none."""
     check_damping(damping)
+    teleport = (1.0 - damping) / num_pages if num_pages else 0.0
     zeros = page_ids.select("id", F.lit(0.0).alias("inflow"))
     summed = inflow.select("id", "inflow").unionByName(zeros).groupBy("id").agg(F.sum("inflow").alias("inflow"))
     return summed.select(
-        "id", (F.lit(float(damping)) * F.col("inflow") + F.lit((1.0 - damping) / num_pages)).alias("rank")
+        "id", (F.lit(float(damping)) * F.col("inflow") + F.lit(teleport)).alias("rank")
     )

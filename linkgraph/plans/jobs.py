@@ -33,7 +33,7 @@ from linkgraph.operators.topn import check_top_results, titled_top_n
 from linkgraph.plans.state import JobFolder, committed
 from linkgraph.sources.links import edges_from_lines, quarantine_link_lines
 from linkgraph.sources.tables import write_report
-from linkgraph.sources.titles import index_titles, load_title_index, save_title_index
+from linkgraph.sources.titles import TitleIndex, index_titles, load_title_index, save_title_index
 
 RANKS_SCHEMA = "id bigint, rank double"
 TRANSITIONS_SCHEMA = "src bigint, dst bigint, out_degree bigint, weight double"
@@ -50,27 +50,46 @@ def _parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _title_input(titles: DataFrame | TitleIndex) -> DataFrame:
+    """The table a job fingerprints: the saved index's rows, or the raw title lines."""
+    return titles.titles if isinstance(titles, TitleIndex) else titles
+
+
+def _index(titles: DataFrame | TitleIndex, observed: DataFrame) -> TitleIndex:
+    """A saved index (from ``load_title_index``) is used as it is; title lines are numbered."""
+    if isinstance(titles, TitleIndex):
+        return TitleIndex(titles=observed, num_pages=titles.num_pages)
+    return index_titles(observed)
+
+
 def in_links_job(
     spark: SparkSession,
     link_lines: DataFrame,
-    title_lines: DataFrame,
+    title_lines: DataFrame | TitleIndex,
     folder: str,
     n: int = 100,
     stop_after_counts: bool = False,
 ) -> DataFrame | None:
     """Count links per target, save all counts, and report the n most-linked pages.
 
+    ``title_lines`` is the raw title table or a saved index from ``load_title_index``,
+    which is sorted by id so the report's title lookups read only matching row groups.
     Returns (id, title, in_links), best first.  With ``stop_after_counts`` the job ends
     once the counts are saved and returns None; the next run reports from them.
     """
     check_top_results(n)
     job = JobFolder(
-        spark, folder, {"job": "in_links", "top_results": n}, {"link_lines": link_lines, "title_lines": title_lines}
+        spark,
+        folder,
+        {"job": "in_links", "top_results": n},
+        {"link_lines": link_lines, "title_lines": _title_input(title_lines)},
     )
     links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
     if not job.done("quarantine"):
         _parquet(quarantine_link_lines(links), job.path("quarantine"))
-    index = index_titles(titles_in)
+    index = _index(title_lines, titles_in)
+    if isinstance(title_lines, TitleIndex):
+        titles_in.count()
     job.seal()
     if not job.done("in_links"):
         _parquet(in_degree(edges_from_lines(link_lines)), job.path("in_links"))
@@ -86,7 +105,7 @@ def in_links_job(
 def rank_job(
     spark: SparkSession,
     link_lines: DataFrame,
-    title_lines: DataFrame,
+    title_lines: DataFrame | TitleIndex,
     folder: str,
     damping: float = 0.85,
     iterations: int = 2,
@@ -102,11 +121,13 @@ def rank_job(
     check_iterations(iterations)
     check_top_results(n)
     options = {"job": "rank", "damping_factor": float(damping), "max_iterations": iterations, "top_results": n}
-    job = JobFolder(spark, folder, options, {"link_lines": link_lines, "title_lines": title_lines})
+    job = JobFolder(spark, folder, options, {"link_lines": link_lines, "title_lines": _title_input(title_lines)})
     links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
     if not job.done("quarantine"):
         _parquet(quarantine_link_lines(links), job.path("quarantine"))
-    index = index_titles(titles_in)
+    index = _index(title_lines, titles_in)
+    if isinstance(title_lines, TitleIndex):
+        titles_in.count()
     job.seal()
     num_pages = index.num_pages
     page_ids = index.page_ids()

@@ -63,6 +63,8 @@ def rank_mass_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int = 10
     dangling = materialize(dangling_ids(graph))
     num_dangling = dangling.count()
     rows = [(0, 1.0 if n else 0.0, num_dangling / n if n else 0.0)]
+    if n == 0:
+        return spark.createDataFrame(rows, "round int, total_rank double, dangling_rank double")
 
     def measure(k: int, vector: DataFrame) -> DataFrame:
         vector = materialize(vector)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest table, in estimated bytes, that the library broadcasts after measuring it.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -60,5 +61,8 @@ def spread_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # The optimizer moves deterministic filters below a repartition, which would put
+        # line checks back into the few scan tasks.  It never moves a filter below a
+        # non-deterministic one, so this always-true check holds later filters above.
+        return df.repartition(cores).filter(F.spark_partition_id() >= 0)
     return df

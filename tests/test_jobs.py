@@ -47,3 +47,16 @@ def test_in_links_job_reports_from_saved_counts(spark, work_dir):
     assert [(r["id"], r["title"], r["in_links"]) for r in rows] == [(2, "B", 3), (1, "A", 2), (3, "C", 2)]
     assert [r["line"] for r in read_report(spark, f"{work_dir}/report").collect()] == ["3\tB", "2\tA", "2\tC"]
     assert spark.read.parquet(f"{work_dir}/quarantine").count() == 0
+
+
+def test_jobs_read_a_saved_title_index(spark, work_dir):
+    from linkgraph.sources.titles import load_title_index
+
+    g = golden(spark, "multi")
+    jobs.title_index_job(spark, g.title_lines, f"{work_dir}/index")
+    index = load_title_index(spark, f"{work_dir}/index")
+    from_index = jobs.rank_job(spark, g.link_lines, index, f"{work_dir}/rank", 0.85, 2, 100)
+    from_lines = jobs.rank_job(spark, g.link_lines, g.title_lines, f"{work_dir}/rank2", 0.85, 2, 100)
+    assert _rows(from_index) == _rows(from_lines)
+    rows = jobs.in_links_job(spark, g.link_lines, index, f"{work_dir}/in", 2).collect()
+    assert [(r["id"], r["title"], r["in_links"]) for r in rows] == [(2, "B", 3), (1, "A", 2)]

@@ -29,16 +29,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def _outside_cache(plan: str) -> str:
-    """The plan text without the subtrees that build cached relations."""
-    kept, cache_depth = [], None
-    for line in plan.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-|"))
-        if cache_depth is not None and depth > cache_depth:
-            continue
-        cache_depth = depth if "InMemoryRelation" in line else None
-        kept.append(line)
-    return "\n".join(kept)
+def _nodes(plan):
+    """Walk a physical plan, through adaptive stages but not into cached relations."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _nodes(plan.executedPlan())
+        return
+    yield plan
+    if name.endswith("QueryStage") and name != "TableCacheQueryStage":
+        yield from _nodes(plan.plan())
+        return
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
 
 
 def test_round_join_does_not_reshuffle_cold_links(spark, data_root):
@@ -49,17 +52,21 @@ def test_round_join_does_not_reshuffle_cold_links(spark, data_root):
         first = materialize(rank_round(t, None, g.page_ids(), g.num_pages, [0.85]))
         second = rank_round(t, first, g.page_ids(), g.num_pages, [0.85])
         second.collect()
-        plan = _outside_cache(_plan(second))
-        assert "SortMergeJoin" in plan
-        # The cold links come from the cache already partitioned by source: no exchange
-        # sits between the join and the cached scan.  Only the previous vector (one row
-        # per page) moves to meet them.
-        lines = plan.splitlines()
-        scans = [i for i, line in enumerate(lines) if "InMemoryTableScan [src" in line]
-        assert scans
-        for i in scans:
-            assert not any("Exchange" in line for line in lines[max(0, i - 3):i])
-        moved = [line for line in lines if "Exchange hashpartitioning(src" in line]
-        assert all("ENSURE_REQUIREMENTS" in line for line in moved)
+        joins = [n for n in _nodes(second._jdf.queryExecution().executedPlan()) if n.nodeName() == "SortMergeJoin"]
+        assert len(joins) == 1
+        # The cold links come from the cache already partitioned by source: the join's
+        # link side reaches the cached scan with no exchange.  Only the previous vector
+        # (one row per page) moves to meet them.
+        link_side = [n.nodeName() for n in _nodes(joins[0].left())]
+        assert "Exchange" not in link_side and "ShuffleQueryStage" not in link_side
+        assert "InMemoryTableScan" in link_side or "TableCacheQueryStage" in link_side
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_line_checks_run_after_spreading_a_single_file(spark, data_root):
+    g = LinkGraph.load(spark, f"{data_root}/sf0.001")
+    plan = _plan(in_degree(g.edges))
+    # The regular expression is evaluated above the round-robin exchange, not in the scan.
+    scan_side = plan.split("RoundRobinPartitioning")[1]
+    assert "RLIKE" not in scan_side.split("FileScan")[0]

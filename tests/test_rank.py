@@ -117,3 +117,12 @@ def test_change_by_round_and_tolerance(spark):
 def test_bad_options(spark, damping, rounds):
     with pytest.raises(ValueError):
         ranking.rank_vector(golden(spark, "basic"), damping, rounds)
+
+
+def test_empty_title_dump_gives_empty_results(spark):
+    from linkgraph.plans import analyses
+
+    g = make_graph(spark, [], ["1: 2"])
+    assert g.num_pages == 0
+    assert ranking.rank_vector(g, 0.85, 2).count() == 0
+    assert [r["id"] for r in analyses.in_links_report(g, 10).collect()] == [2]
