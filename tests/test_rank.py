@@ -126,3 +126,19 @@ def test_empty_title_dump_gives_empty_results(spark):
     assert g.num_pages == 0
     assert ranking.rank_vector(g, 0.85, 2).count() == 0
     assert [r["id"] for r in analyses.in_links_report(g, 10).collect()] == [2]
+
+
+def test_source_with_a_third_of_links_is_hot_by_default(spark):
+    # 60,000 links from page 1 and 120,000 spread over pages 2..1001.
+    n = 1001
+    hub = "1: " + " ".join(str(2 + i % 1000) for i in range(60_000))
+    others = [f"{s}: " + " ".join(str(1 + (s * 7 + j) % n) for j in range(120)) for s in range(2, 1002)]
+    g = make_graph(spark, [f"p{i}" for i in range(1, n + 1)], [hub] + others)
+    t = g.transitions
+    assert t.hot_sources == [1]
+    assert t.hot.count() == 60_000
+    per_task = t.cold.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
+    assert per_task < 60_000
+    state = iterate_ranks(t, g.page_ids(), g.num_pages, [0.85], 1).collect()
+    total = sum(r["rank_0"] for r in state)
+    assert total == pytest.approx(0.85 + 0.15, abs=1e-9)  # no page is dangling
