@@ -101,7 +101,7 @@ def build_transitions(known_edges: DataFrame, min_hot_links: int | None = None)
     spark = known_edges.sparkSession
     partitions = shuffle_partitions(spark)
     known = known_edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    degrees = materialize(out_degree(known))
+    degrees = out_degree(known).persist(StorageLevel.MEMORY_AND_DISK)
     num_links = degrees.agg(F.sum("out_degree")).first()[0] or 0
     threshold = hot_threshold(num_links, partitions)
     if min_hot_links is not None:
@@ -129,6 +129,7 @@ def build_transitions(known_edges: DataFrame, min_hot_links: int | None = None)
     cold.count()
     hot_t.count()
     known.unpersist()
+    degrees.unpersist()
     return Transitions(cold=cold, hot=hot_t, hot_sources=hot, num_links=num_links)
 
 
