@@ -17,6 +17,7 @@ from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import scratch_path
 from linkgraph.sources.links import quarantine_link_lines, scan_link_lines_strict
+from linkgraph.sources.titles import load_title_index
 from linkgraph.streaming import links as link_streams
 from linkgraph.streaming import titles as title_streams
 
@@ -281,13 +282,17 @@ def streaming_in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
     folder = scratch_path(spark, "top-in-links-stream")
+    # The index is saved once, sorted by id, so each micro-batch's title lookup for the
+    # leaderboard reads only the row groups holding its ids.
+    jobs.title_index_job(spark, g.title_lines, f"{folder}/index")
+    titles = load_title_index(spark, f"{folder}/index").titles
     link_streams.in_link_count_stream(
         link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"),
-        folder,
-        titles=g.titles,
+        f"{folder}/stream",
+        titles=titles,
         leaderboard_n=100,
     )
-    return link_streams.read_leaderboard(spark, folder)
+    return link_streams.read_leaderboard(spark, f"{folder}/stream")
 
 
 def streaming_title_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,11 @@ def in_link_count_stream(
     titles: DataFrame | None = None,
     leaderboard_n: int | None = None,
 ):
-    """Keep in-link counts (and optionally a titled top-n leaderboard) current."""
+    """Keep in-link counts (and optionally a titled top-n leaderboard) current.
+
+    ``titles`` is best a saved index (``load_title_index``): it is sorted by id, so the
+    leaderboard's per-batch title lookup reads only the row groups holding its ids.
+    """
     folder = folder.rstrip("/")
     spark = lines.sparkSession
     counts = edges_from_lines(lines).groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))

@@ -55,3 +55,15 @@ def test_page_classes(spark):
     assert dist == {2: 2, 3: 1, 0: 2}
     out = {r["out_degree"]: r["pages"] for r in analyses.out_degree_distribution(g).collect()}
     assert out == {3: 1, 2: 1, 1: 2, 0: 1}
+
+
+def test_title_lookup_for_long_reports(spark):
+    from linkgraph.operators.topn import ID_LIST_LIMIT, with_titles
+
+    g = make_graph(spark, ["A", "B", "C"], ["1: 2 9 3"])
+    top = spark.createDataFrame([(2, 5), (9, 4), (3, 1)], "id bigint, in_links bigint")
+    short = sorted(tuple(r) for r in with_titles(top, g.titles, 3).select("id", "title", "in_links").collect())
+    long = sorted(
+        tuple(r) for r in with_titles(top, g.titles, ID_LIST_LIMIT + 1).select("id", "title", "in_links").collect()
+    )
+    assert short == long == [(2, "B", 5), (3, "C", 1), (9, None, 4)]
