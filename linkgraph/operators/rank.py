@@ -149,21 +149,34 @@ def rank_columns(count: int) -> list[str]:
     return [f"rank_{j}" for j in range(count)]
 
 
+def previous_columns(count: int) -> list[str]:
+    return [f"before_{j}" for j in range(count)]
+
+
 def rank_round(
     transitions: Transitions,
     prev: DataFrame | None,
     page_ids: DataFrame,
     num_pages: int,
     dampings: Sequence[float],
+    keep_previous: bool = False,
 ) -> DataFrame:
     """One damped round for each damping factor: (id, rank_0, ..., rank_m) for every page.
 
     ``prev`` is the previous dense vector with the same columns, or None for the uniform
     start vector 1/N, which needs no join at all.
+
+    Every page enters the round's aggregation once, as a row of the previous vector (or of
+    ``page_ids`` in round 1) with zero inflow, so one shuffle gives the dense vector.  Those
+    rows can carry more: with ``keep_previous`` the previous ranks come out beside the new
+    ones as ``before_j``, and any further columns of the page rows (such as a flag) are
+    carried along unchanged, so per-round diagnostics need no join.
     """
     cols = rank_columns(len(dampings))
+    before = previous_columns(len(dampings))
     if prev is None:
         start = 1.0 / num_pages
+        base = page_ids.select("*", *[F.lit(start).alias(c) for c in cols])
 
         def contrib(t: DataFrame) -> DataFrame:
             return t.select(F.col("dst").alias("id"), *[(F.col("weight") * F.lit(start)).alias(c) for c in cols])
@@ -172,6 +185,7 @@ def rank_round(
             contrib(transitions.cold)
         ]
     else:
+        base = prev
         by_src = prev.select(F.col("id").alias("src"), *cols)
 
         def contrib_join(t: DataFrame, r: DataFrame) -> DataFrame:
@@ -183,17 +197,28 @@ def rank_round(
         if transitions.hot_sources:
             hot_ranks = by_src.filter(F.col("src").isin(transitions.hot_sources))
             flows.append(contrib_join(transitions.hot, F.broadcast(hot_ranks)))
-    zeros = page_ids.select("id", *[F.lit(0.0).alias(c) for c in cols])
-    union = flows[0]
-    for f in flows[1:] + [zeros]:
-        union = union.unionByName(f)
-    summed = union.groupBy("id").agg(*[F.sum(c).alias(c) for c in cols])
+    carry = [c for c in base.columns if c != "id" and c not in cols and c not in before]
+    kept = before if keep_previous else []
+    page_rows = base.select(
+        "id",
+        *[F.lit(0.0).alias(c) for c in cols],
+        *[F.col(c).alias(k) for c, k in zip(cols, kept)],
+        *carry,
+    )
+    union = page_rows
+    for f in flows:
+        union = union.unionByName(f, allowMissingColumns=True)
+    summed = union.groupBy("id").agg(
+        *[F.sum(c).alias(c) for c in cols + kept], *[F.max(c).alias(c) for c in carry]
+    )
     return summed.select(
         "id",
         *[
             (F.lit(float(b)) * F.col(c) + F.lit((1.0 - float(b)) / num_pages)).alias(c)
             for b, c in zip(dampings, cols)
         ],
+        *kept,
+        *carry,
     )
 
 
@@ -209,6 +234,7 @@ def iterate_ranks(
     start: DataFrame | None = None,
     start_round: int = 0,
     save_round: RoundHook | None = None,
+    keep_previous: bool = False,
 ) -> DataFrame | None:
     """Run rounds ``start_round + 1 .. iterations`` and return the last dense vector.
 
@@ -224,7 +250,7 @@ def iterate_ranks(
     save = save_round or (lambda k, v: materialize(v))
     state = start
     for k in range(start_round + 1, iterations + 1):
-        state = save(k, rank_round(transitions, state, page_ids, num_pages, dampings))
+        state = save(k, rank_round(transitions, state, page_ids, num_pages, dampings, keep_previous))
     return state
 
 

@@ -52,49 +52,62 @@ def dangling_ids(graph: LinkGraph) -> DataFrame:
     return graph.page_ids().join(graph.transitions.sources(), "id", "left_anti")
 
 
+def _flagged_pages(graph: LinkGraph) -> DataFrame:
+    """(id, dangling) for every page, materialized once: 1 for pages without known out-links."""
+    dangling = dangling_ids(graph).select("id", F.lit(1).alias("dangling"))
+    return materialize(
+        graph.page_ids().join(dangling, "id", "left").select("id", F.coalesce("dangling", F.lit(0)).alias("dangling"))
+    )
+
+
 def rank_mass_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int = 10) -> DataFrame:
     """(round, total_rank, dangling_rank) for rounds 0..rounds.
 
     total_rank(k) = damping * (total_rank(k-1) - dangling_rank(k-1)) + (1 - damping).
+    The dangling flag rides along with every page through each round's aggregation, so
+    both sums come from one pass over the saved vector.
     """
     check_damping(damping)
     spark = graph.spark
     n = graph.num_pages
-    dangling = materialize(dangling_ids(graph))
-    num_dangling = dangling.count()
-    rows = [(0, 1.0 if n else 0.0, num_dangling / n if n else 0.0)]
     if n == 0:
-        return spark.createDataFrame(rows, "round int, total_rank double, dangling_rank double")
+        return spark.createDataFrame([(0, 0.0, 0.0)], "round int, total_rank double, dangling_rank double")
+    pages = _flagged_pages(graph)
+    num_dangling = pages.agg(F.sum("dangling")).first()[0] or 0
+    rows = [(0, 1.0, num_dangling / n)]
 
     def measure(k: int, vector: DataFrame) -> DataFrame:
         vector = materialize(vector)
-        total = vector.agg(F.sum("rank_0")).first()[0]
-        lost = vector.join(dangling, "id").agg(F.sum("rank_0")).first()[0]
+        total, lost = vector.agg(
+            F.sum("rank_0"), F.sum(F.when(F.col("dangling") == 1, F.col("rank_0")).otherwise(0.0))
+        ).first()
         rows.append((k, float(total or 0.0), float(lost or 0.0)))
         return vector
 
-    iterate_ranks(graph.transitions, graph.page_ids(), n, [damping], rounds, save_round=measure)
+    iterate_ranks(graph.transitions, pages, n, [damping], rounds, save_round=measure)
     return spark.createDataFrame(rows, "round int, total_rank double, dangling_rank double")
 
 
+def _change(vector: DataFrame):
+    """(L1 change, largest change) between ``rank_0`` and ``before_0`` of one vector."""
+    d = F.abs(F.col("rank_0") - F.col("before_0"))
+    return vector.agg(F.sum(d), F.max(d)).first()
+
+
 def rank_change_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int = 10) -> DataFrame:
     """(round, l1_change, max_change): how far the vector moves in each round."""
     spark = graph.spark
-    n = graph.num_pages
     rows: list[tuple] = []
-    prev = {"v": dense_vector(None, graph.page_ids(), n, 1)}
 
     def measure(k: int, vector: DataFrame) -> DataFrame:
         vector = materialize(vector)
-        diff = vector.join(prev["v"].withColumnRenamed("rank_0", "before"), "id").select(
-            F.abs(F.col("rank_0") - F.col("before")).alias("d")
-        )
-        l1, mx = diff.agg(F.sum("d"), F.max("d")).first()
+        l1, mx = _change(vector)
         rows.append((k, float(l1 or 0.0), float(mx or 0.0)))
-        prev["v"] = vector
         return vector
 
-    iterate_ranks(graph.transitions, graph.page_ids(), n, [damping], rounds, save_round=measure)
+    iterate_ranks(
+        graph.transitions, graph.page_ids(), graph.num_pages, [damping], rounds, save_round=measure, keep_previous=True
+    )
     return spark.createDataFrame(rows, "round int, l1_change double, max_change double")
 
 
@@ -104,33 +117,32 @@ def rank_to_tolerance(
     """(id, rank, rounds): iterate until the L1 change drops below ``tolerance``.
 
     ``rounds`` is the first round whose change is below the tolerance, or ``max_rounds``.
+    Each round's change comes from the previous ranks carried through that round's own
+    aggregation, with no join.
     """
     n = graph.num_pages
-    state = {"prev": dense_vector(None, graph.page_ids(), n, 1), "rounds": max_rounds, "done": False}
+    state = {"last": None, "rounds": max_rounds}
 
     class Converged(Exception):
         pass
 
     def measure(k: int, vector: DataFrame) -> DataFrame:
         vector = materialize(vector)
-        change = (
-            vector.join(state["prev"].withColumnRenamed("rank_0", "before"), "id")
-            .agg(F.sum(F.abs(F.col("rank_0") - F.col("before"))))
-            .first()[0]
-        )
-        state["prev"] = vector
+        state["last"] = vector
+        change = _change(vector)[0]
         if change is not None and change < tolerance:
             state["rounds"] = k
             raise Converged
         return vector
 
     try:
-        iterate_ranks(graph.transitions, graph.page_ids(), n, [damping], max_rounds, save_round=measure)
+        iterate_ranks(
+            graph.transitions, graph.page_ids(), n, [damping], max_rounds, save_round=measure, keep_previous=True
+        )
     except Converged:
         pass
-    return state["prev"].select(
-        "id", F.col("rank_0").alias("rank"), F.lit(state["rounds"]).cast("int").alias("rounds")
-    )
+    last = state["last"] if state["last"] is not None else dense_vector(None, graph.page_ids(), n, 1)
+    return last.select("id", F.col("rank_0").alias("rank"), F.lit(state["rounds"]).cast("int").alias("rounds"))
 
 
 def dangling_rank_top(graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n: int = 100) -> DataFrame:
