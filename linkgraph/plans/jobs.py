@@ -30,7 +30,7 @@ from linkgraph.operators.rank import (
     transitions_from_table,
 )
 from linkgraph.operators.topn import check_top_results, titled_top_n
-from linkgraph.plans.state import JobFolder, committed
+from linkgraph.plans.state import JobFolder
 from linkgraph.sources.links import edges_from_lines, quarantine_link_lines
 from linkgraph.sources.tables import write_report
 from linkgraph.sources.titles import TitleIndex, index_titles, load_title_index, save_title_index

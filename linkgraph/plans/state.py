@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,8 +34,6 @@ class ObservedFingerprint:
     """A fingerprint gathered while another action reads the table, with no extra pass."""
 
     def __init__(self, df: DataFrame, name: str):
-        from pyspark.sql import Observation
-
         self._observation = Observation(name)
         self.df = df.observe(self._observation, *_fingerprint_exprs(df))
 

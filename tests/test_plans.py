@@ -70,3 +70,13 @@ def test_line_checks_run_after_spreading_a_single_file(spark, data_root):
     # The regular expression is evaluated above the round-robin exchange, not in the scan.
     scan_side = plan.split("RoundRobinPartitioning")[1]
     assert "RLIKE" not in scan_side.split("FileScan")[0]
+
+
+def test_no_single_partition_exchange_over_whole_tables(spark, data_root):
+    from linkgraph.plans import queries as q
+
+    folder = f"{data_root}/sf0.001"
+    for name in ["title_index", "in_degree", "transitions", "link_file_profile", "in_degree_titled"]:
+        df = getattr(q, name)(spark, folder)
+        df.write.format("noop").mode("overwrite").save()
+        assert "SinglePartition" not in _plan(df), name
