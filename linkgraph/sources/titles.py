@@ -81,24 +81,18 @@ def title_file_offsets(title_lines: DataFrame) -> TitleFiles:
             f"title file {bad['path']!r} has {bad['lines']} rows but line numbers "
             f"{bad['min_line_no']}..{bad['max_line_no']}; expected exactly 1..{bad['lines']}"
         )
-    starts, total = {}, 0
+    starts, total = [], 0
     for b in blocks:
-        starts[b["block"]] = total
+        starts.append((b["block"], total))
         total += b["lines"]
-    block_start = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))]) if starts else None
+    # One row per partition: a table whose size is bounded by the partition count.
+    block_starts = spark.createDataFrame(starts, "block int, block_start bigint")
     within = Window.partitionBy("block").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    if block_start is None:
-        offsets = ranged.select("path", "lines", F.lit(1).cast("bigint").alias("first_id"))
-    else:
-        offsets = ranged.select(
-            "path",
-            "lines",
-            (
-                F.element_at(block_start, F.col("block")).cast("bigint")
-                + F.coalesce(F.sum("lines").over(within), F.lit(0))
-                + 1
-            ).alias("first_id"),
-        )
+    offsets = ranged.join(F.broadcast(block_starts), "block").select(
+        "path",
+        "lines",
+        (F.col("block_start") + F.coalesce(F.sum("lines").over(within), F.lit(0)) + 1).alias("first_id"),
+    )
     offsets = offsets.withColumn("last_id", F.col("first_id") + F.col("lines") - 1)
     return TitleFiles(
         offsets=offsets,
