@@ -77,3 +77,41 @@ def test_edges_bag_keeps_repeats_and_self_links(spark):
     edges = sorted(tuple(r) for r in edges_from_lines(lines).collect())
     assert edges == [(1, 1), (1, 2), (1, 2), (1, 2)]
     assert edges_from_lines(lines).filter(F.col("src") == 1).count() == 4
+
+
+def _python_parse(line):
+    """The grammar restated with Python's re module, as an independent check."""
+    import re
+
+    if not re.fullmatch(r"[0-9]+:[ \t\r]+[0-9]+(?:[ \t\r]+[0-9]+)*[ \t\r]*", line):
+        return None
+    head, tail = line.split(":", 1)
+    ids = [int(head)] + [int(t) for t in re.split(r"[ \t\r]+", tail.strip(" \t\r"))]
+    if any(i >= 2**63 for i in ids):
+        return None
+    return (ids[0], ids[1:])
+
+
+def test_grammar_against_python_on_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789") * 3 + [":", " ", "\t", "\r", "x", "-", ",", "\n"])
+    digits = st.text(st.sampled_from("0123456789"), min_size=1, max_size=20)
+    space = st.text(st.sampled_from(" \t\r"), min_size=1, max_size=3)
+    junk = st.sampled_from(["", "", "", " ", "x", ":", "-1", "\u00a0"])
+    shaped = st.builds(
+        lambda src, sep, ids, gaps, end: src + ":" + sep + "".join(i + g for i, g in zip(ids, gaps)) + end,
+        digits, space, st.lists(digits, min_size=0, max_size=5), st.lists(space, min_size=5, max_size=5), junk,
+    )
+    lines = st.lists(st.one_of(st.text(alphabet, max_size=30), shaped), min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame([(line,) for line in batch], "line string")
+        got = [r["p"] for r in df.select(parse_link_line("line").alias("p")).collect()]
+        for line, p in zip(batch, got):
+            assert (None if p is None else (p["src"], list(p["dsts"]))) == _python_parse(line), repr(line)
+
+    check()
