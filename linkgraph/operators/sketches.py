@@ -20,30 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _fold(keys: np.ndarray, counts: np.ndarray, new_keys: np.ndarray, new_counts: np.ndarray, k: int):
-    """Merge two Misra-Gries summaries and keep at most k counters."""
-    all_keys = np.concatenate([keys, new_keys])
-    all_counts = np.concatenate([counts, new_counts])
-    uniq, inverse = np.unique(all_keys, return_inverse=True)
-    summed = np.bincount(inverse, weights=all_counts, minlength=len(uniq)).astype(np.int64)
-    if len(uniq) > k:
-        # Subtract the (k+1)-th largest counter from all; only positive counters stay.
-        cut = np.partition(summed, len(summed) - k - 1)[len(summed) - k - 1]
-        summed = summed - cut
-        keep = summed > 0
-        uniq, summed = uniq[keep], summed[keep]
-    return uniq, summed
-
-
 def misra_gries_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
-    """One Misra-Gries summary (``id``, ``count``) of at most k rows per partition."""
+    """One Misra-Gries summary (``id``, ``count``) of at most k rows per partition.
+
+    The task function is self-contained (its helper is nested, not imported), so it
+    ships to Python workers by value and needs no installed copy of this package there.
+    """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def fold(keys, counts, new_keys, new_counts):
+            # Merge two summaries; keep counters above the (k+1)-th largest, minus it.
+            all_keys = np.concatenate([keys, new_keys])
+            all_counts = np.concatenate([counts, new_counts])
+            uniq, inverse = np.unique(all_keys, return_inverse=True)
+            summed = np.bincount(inverse, weights=all_counts, minlength=len(uniq)).astype(np.int64)
+            if len(uniq) > k:
+                cut = np.partition(summed, len(summed) - k - 1)[len(summed) - k - 1]
+                summed = summed - cut
+                keep = summed > 0
+                uniq, summed = uniq[keep], summed[keep]
+            return uniq, summed
+
         keys = np.empty(0, dtype=np.int64)
         counts = np.empty(0, dtype=np.int64)
         for pdf in batches:
             batch_keys, batch_counts = np.unique(pdf[column].to_numpy(dtype=np.int64), return_counts=True)
-            keys, counts = _fold(keys, counts, batch_keys, batch_counts.astype(np.int64), k)
+            keys, counts = fold(keys, counts, batch_keys, batch_counts.astype(np.int64))
         yield pd.DataFrame({"id": keys, "count": counts})
 
     return values.select(F.col(column).cast("bigint").alias(column)).mapInPandas(
