@@ -5,8 +5,8 @@
   aggregation.  Every estimate is at most the true count and at most ``L / (k + 1)``
   below it, where L is the number of links, so the error bound holds however skewed the
   targets are and whatever the partitioning.
-* Distinct counts: HyperLogLog++ (``approx_count_distinct``), one sketch per task merged
-  by partial aggregation.
+* Distinct counts: HyperLogLog sketches (``hll_sketch_agg``), one compact sketch per task
+  merged by partial aggregation.
 * Quantiles: ``percentile_approx`` (Greenwald-Khanna summaries merged the same way).
 """
 
@@ -65,9 +65,16 @@ def heavy_hitters(values: DataFrame, column: str, k: int = 2000) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, columns: dict[str, F.Column], rsd: float = 0.005) -> DataFrame:
-    """One row of HyperLogLog++ estimates, one per named column expression."""
-    return df.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()])
+def approx_distinct(df: DataFrame, columns: dict[str, F.Column], lg_config_k: int = 16) -> DataFrame:
+    """One row of HyperLogLog estimates, one per named column expression.
+
+    Each task builds a compact HLL sketch of 2^lg_config_k registers and partial
+    aggregation merges them; the relative standard error is about 1.04 / 2^(lg_config_k/2)
+    (0.4% at the default).
+    """
+    return df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(name) for name, c in columns.items()]
+    )
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -199,7 +199,7 @@ def approx_top_in_links(graph: LinkGraph, n: int = 100, counters: int = 2000) ->
     return with_titles(top_n(estimates, "in_links_est", n), graph.titles, n).select("id", "title", "in_links_est")
 
 
-def approx_distinct_links(graph: LinkGraph, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_links(graph: LinkGraph, lg_config_k: int = 16) -> DataFrame:
     """One row: estimated distinct sources, targets and (source, target) pairs."""
     return approx_distinct(
         graph.edges,
@@ -208,7 +208,7 @@ def approx_distinct_links(graph: LinkGraph, rsd: float = 0.005) -> DataFrame:
             "distinct_targets": F.col("dst"),
             "distinct_pairs": F.xxhash64("src", "dst"),
         },
-        rsd,
+        lg_config_k,
     )
 
 
