@@ -35,6 +35,7 @@ def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, lines, first_id, last_id): each title file's id range, the offsets numbering rests on."""
     return analyses.title_file_offsets(_graph(spark, data_dir))
 
 
@@ -45,10 +46,12 @@ def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(title, pages, first_id): titles on two or more lines, compared byte for byte."""
     return analyses.duplicate_titles(_graph(spark, data_dir))
 
 
 def blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title): pages whose title is empty or only spaces, tabs and carriage returns."""
     return analyses.blank_titles(_graph(spark, data_dir))
 
 
@@ -56,38 +59,47 @@ def blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, line_no, src, dsts): every well-formed adjacency line, targets in line order."""
     return _graph(spark, data_dir).parsed
 
 
 def link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, line_no, line): every malformed adjacency line, to repair while analyses skip it."""
     return quarantine_link_lines(_graph(spark, data_dir).link_lines)
 
 
 def link_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, line_no, src, dsts), failing with the offending line if any line is malformed."""
     return scan_link_lines_strict(_graph(spark, data_dir).link_lines)
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst): the bag of links, one row per target token, repeats and self-links kept."""
     return _graph(spark, data_dir).edges
 
 
 def link_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, lines, malformed_lines, links, max_line_links): accept or reject a dump file by file."""
     return analyses.link_file_profile(_graph(spark, data_dir))
 
 
 def copied_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line, copies): line texts delivered more than once, which double-count their links."""
     return analyses.copied_link_lines(_graph(spark, data_dir))
 
 
 def repeated_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, lines, out_degree): sources spread over several lines."""
     return degrees.repeated_source_lines(_graph(spark, data_dir).parsed)
 
 
 def repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, copies): pairs occurring more than once; every analysis counts each copy."""
     return degrees.repeated_links(_graph(spark, data_dir).edges)
 
 
 def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, self_links): links from a page to itself, which inflate degree, in-links and rank."""
     return degrees.self_links(_graph(spark, data_dir).edges)
 
 
@@ -95,46 +107,57 @@ def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, in_links): links into every target id, page or not."""
     return degrees.in_degree(_graph(spark, data_dir).edges)
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, out_degree): links out of every source id over all its lines."""
     return degrees.out_degree(_graph(spark, data_dir).edges)
 
 
 def in_degree_titled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, in_links): the full in-link table with titles, for lookups beyond the top."""
     return analyses.in_degree_titled(_graph(spark, data_dir))
 
 
 def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(in_links, pages): how many pages have each in-link count, zero included."""
     return analyses.in_degree_distribution(_graph(spark, data_dir))
 
 
 def out_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(out_degree, pages): how many pages have each out-link count, zero included."""
     return analyses.out_degree_distribution(_graph(spark, data_dir))
 
 
 def top_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, out_degree): the 100 hub pages with the most out-links."""
     return analyses.top_out_degree(_graph(spark, data_dir))
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title): pages without known out-links, whose rank is lost every round."""
     return analyses.dangling_pages(_graph(spark, data_dir))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title): pages nothing links to; they get only the teleport share."""
     return analyses.orphan_pages(_graph(spark, data_dir))
 
 
 def isolated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title): pages with no links in or out."""
     return analyses.isolated_pages(_graph(spark, data_dir))
 
 
 def unknown_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, as_source, as_target): link ends naming no page, with how often each occurs."""
     return analyses.unknown_endpoints(_graph(spark, data_dir))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row profiling the graph and its dump, for checking a new dump before analysis."""
     return analyses.graph_summary(_graph(spark, data_dir))
 
 
@@ -147,6 +170,7 @@ def in_links_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_links_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place, line): the in-link report as its text file holds it."""
     return analyses.in_links_report_lines(_graph(spark, data_dir), 100)
 
 
@@ -154,59 +178,73 @@ def in_links_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, out_degree, weight): every known link weighted by 1 / its source's out-degree."""
     return _graph(spark, data_dir).transitions.table()
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, rank): the uniform start vector 1/N."""
     g = _graph(spark, data_dir)
     return _initial_ranks(g.page_ids(), g.num_pages)
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, contribution): what each known link passes on in round 1."""
     return ranking.first_round_contributions(_graph(spark, data_dir))
 
 
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, inflow): round-1 rank flowing into each page, the sparse matrix-vector product."""
     return ranking.first_round_inflow(_graph(spark, data_dir))
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, rank): one damped round from the uniform vector."""
     return ranking.first_round_ranks(_graph(spark, data_dir), 0.85)
 
 
 def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, rank): every page after exactly 2 damped rounds."""
     return ranking.rank_vector(_graph(spark, data_dir), 0.85, 2)
 
 
 def rank_pages_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, rank): every page after exactly 10 damped rounds."""
     return ranking.rank_vector(_graph(spark, data_dir), 0.85, 10)
 
 
 def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, rank): the 100 highest-ranked pages after 2 rounds."""
     return ranking.rank_report(_graph(spark, data_dir), 0.85, 2, 100)
 
 
 def rank_report_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, rank): the 100 highest-ranked pages after 10 rounds."""
     return ranking.rank_report(_graph(spark, data_dir), 0.85, 10, 100)
 
 
 def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(round, total_rank, dangling_rank): how much rank leaks, round by round."""
     return ranking.rank_mass_by_round(_graph(spark, data_dir), 0.85, 10)
 
 
 def rank_change_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(round, l1_change, max_change): how far the vector moves, to choose a round count."""
     return ranking.rank_change_by_round(_graph(spark, data_dir), 0.85, 10)
 
 
 def rank_to_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, rank, rounds): iterate until the L1 change drops below 1e-6, at most 100 rounds."""
     return ranking.rank_to_tolerance(_graph(spark, data_dir), 0.85, 1e-6, 100)
 
 
 def rank_vs_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank leaderboard beside each page's in-link count and in-link place."""
     return ranking.rank_vs_in_links(_graph(spark, data_dir), 0.85, 2, 100)
 
 
 def dangling_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, rank): the pages without out-links that hold the most rank."""
     return ranking.dangling_rank_top(_graph(spark, data_dir), 0.85, 2, 100)
 
 
@@ -214,18 +252,22 @@ def dangling_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, in_links_est): the 100 most-linked targets from one small-memory pass."""
     return analyses.approx_top_in_links(_graph(spark, data_dir), 100)
 
 
 def approx_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, rank_est): the 100 leaders by rank with their ranks."""
     return ranking.approx_rank_top(_graph(spark, data_dir), 0.85, 2, 100)
 
 
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: estimated distinct sources, targets and source-target pairs."""
     return analyses.approx_distinct_links(_graph(spark, data_dir))
 
 
 def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(quantile, in_links): estimated quantiles of in-link counts over all pages."""
     return analyses.approx_in_degree_quantiles(_graph(spark, data_dir))
 
 
@@ -233,16 +275,19 @@ def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the title lines, save the index sorted by id, and return it as read back."""
     g = _graph(spark, data_dir)
     return jobs.title_index_job(spark, g.title_lines, scratch_path(spark, "title-index"))
 
 
 def in_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole in-link job: quarantine, save all counts, write and return the top-100 report."""
     g = _graph(spark, data_dir)
     return jobs.in_links_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "in-links"), n=100)
 
 
 def rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rank job: quarantine, transitions, every round's vector, and the top-100 report."""
     g = _graph(spark, data_dir)
     return jobs.rank_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "rank"), 0.85, 2, 100)
 
@@ -255,10 +300,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve defaults and check each submitted run's options before any job starts."""
     return run_requests.validate_run_requests(_requests(spark, data_dir))
 
 
 def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every valid submitted run with its options; rejected runs are written with errors."""
     return run_requests.run_requested_reports(
         _graph(spark, data_dir), _requests(spark, data_dir), scratch_path(spark, "requested-reports")
     )
@@ -268,18 +315,21 @@ def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine malformed lines as link lines stream in, each exactly once."""
     folder = scratch_path(spark, "link-quarantine-stream")
     link_streams.quarantine_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
     return link_streams.read_quarantine(spark, folder)
 
 
 def streaming_in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-link counts kept current while link lines stream in."""
     folder = scratch_path(spark, "in-link-count-stream")
     link_streams.in_link_count_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
     return link_streams.read_counts(spark, folder)
 
 
 def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titled top-100 in-link leaderboard, rebuilt after each micro-batch."""
     g = _graph(spark, data_dir)
     folder = scratch_path(spark, "top-in-links-stream")
     # The index is saved once, sorted by id, so each micro-batch's title lookup for the
@@ -296,6 +346,7 @@ def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title index built from streamed title lines, ids as a batch build gives them."""
     folder = scratch_path(spark, "title-index-stream")
     title_streams.stage_title_stream(title_streams.read_title_stream(spark, data_dir, glob="title_lines.parquet"), folder)
     return title_streams.staged_title_index(spark, folder).titles
