@@ -28,3 +28,13 @@ def test_three_programs_from_text_dumps(spark, work_dir, capsys):
 def test_bad_options_are_refused(spark, work_dir):
     with pytest.raises(ValueError):
         main(["rank", "--links", "x", "--index", work_dir, "--out", work_dir, "--damping-factor", "1.5"], spark)
+
+
+def test_line_tables_as_input(spark, work_dir, capsys, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert main(["--format", "parquet", "title-index", "--titles", f"{folder}/title_lines.parquet",
+                 "--out", f"{work_dir}/index"], spark) == 0
+    assert main(["--format", "parquet", "in-links", "--links", f"{folder}/link_lines.parquet",
+                 "--index", f"{work_dir}/index", "--out", f"{work_dir}/in", "--top-results", "3"], spark) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 3 and lines[0] == "1085\tMain_Page"
