@@ -16,6 +16,7 @@ from linkgraph.operators.sketches import approx_distinct, approx_quantiles, heav
 from linkgraph.operators.topn import titled_top_n, top_n, with_titles
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.sources.links import with_parsed
+from linkgraph.session import BROADCAST_LIMIT_BYTES, materialize
 from linkgraph.sources.tables import report_lines
 
 
@@ -116,12 +117,22 @@ def blank_titles(graph: LinkGraph) -> DataFrame:
 
 
 def copied_link_lines(graph: LinkGraph) -> DataFrame:
-    """(line, copies) for line texts delivered two or more times, byte for byte."""
-    return (
-        graph.link_lines.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") >= 2)
+    """(line, copies) for line texts delivered two or more times, byte for byte.
+
+    A first pass groups lines by (64-bit hash, length), which shuffles 16 bytes per line
+    instead of its text.  When the candidate keys measure small enough they are broadcast,
+    so only candidate lines carry their text into the exact grouping; otherwise every line
+    is grouped by its text directly.  Either way copies are compared byte for byte.
+    """
+    keyed = graph.link_lines.select("line", F.xxhash64("line").alias("h"), F.length("line").alias("n"))
+    candidates = materialize(
+        keyed.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= 2).select("h", "n")
     )
+    if candidates.count() * 16 <= BROADCAST_LIMIT_BYTES:
+        lines = keyed.join(F.broadcast(candidates), ["h", "n"]).select("line")
+    else:
+        lines = graph.link_lines.select("line")
+    return lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 def link_file_profile(graph: LinkGraph) -> DataFrame:

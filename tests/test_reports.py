@@ -67,3 +67,15 @@ def test_title_lookup_for_long_reports(spark):
         tuple(r) for r in with_titles(top, g.titles, ID_LIST_LIMIT + 1).select("id", "title", "in_links").collect()
     )
     assert short == long == [(2, "B", 5), (3, "C", 1), (9, None, 4)]
+
+
+@pytest.mark.parametrize("limit", [0, 64 * 1024 * 1024])
+def test_copied_lines_compare_bytes_in_both_plans(spark, monkeypatch, limit):
+    import linkgraph.plans.analyses as analyses_module
+
+    # Limit 0 takes the direct grouping; the default takes the hash pre-pass.
+    monkeypatch.setattr(analyses_module, "BROADCAST_LIMIT_BYTES", limit)
+    lines = ["1: 2", "1: 2", "1: 2 ", "1:  2", "bad", "bad", "bad", "2: 1"]
+    g = make_graph(spark, ["A", "B"], lines)
+    got = sorted(tuple(r) for r in analyses.copied_link_lines(g).collect())
+    assert got == [("1: 2", 2), ("bad", 3)]
