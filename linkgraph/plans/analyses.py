@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,8 +149,10 @@ def link_file_profile(graph: LinkGraph) -> DataFrame:
 def graph_summary(graph: LinkGraph) -> DataFrame:
     """One row profiling the graph and its dump.
 
-    The dump is parsed once: the links are persisted for the four aggregations that
-    read them (per source, per target, per pair, overall).  Only scalars reach the driver.
+    The dump is parsed once into the table of distinct (source, target) pairs with their
+    copy counts — partial aggregation folds repeats before the shuffle — and that table,
+    checkpointed to shared storage, answers every link figure: totals directly, degrees
+    by two small aggregations.  Only scalars reach the driver.
     """
     n = graph.num_pages
     parsed = with_parsed(graph.link_lines)
@@ -159,32 +160,27 @@ def graph_summary(graph: LinkGraph) -> DataFrame:
         F.count(F.lit(1)),
         F.sum(F.when(F.col("parsed").isNull(), 1).otherwise(0)),
     ).first()
-    known = (F.col("src").between(1, n) & F.col("dst").between(1, n)).cast("int")
-    edges = graph.edges.select("src", "dst", known.alias("known")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        links, known_count, self_count = edges.agg(
-            F.count(F.lit(1)), F.sum("known"), F.sum(F.when(F.col("src") == F.col("dst"), 1).otherwise(0))
-        ).first()
-        max_out, with_out = (
-            edges.groupBy("src")
-            .agg(F.count(F.lit(1)).alias("c"), F.max("known").alias("k"))
-            .agg(F.max("c"), F.sum("k"))
-            .first()
-        )
-        max_in, with_in = (
-            edges.groupBy("dst")
-            .agg(F.count(F.lit(1)).alias("c"), F.max("known").alias("k"))
-            .agg(F.max("c"), F.sum("k"))
-            .first()
-        )
-        distinct_pairs = edges.select("src", "dst").distinct().count()
-    finally:
-        edges.unpersist()
+    known = F.col("src").between(1, n) & F.col("dst").between(1, n)
+    pairs = materialize(
+        graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).withColumn("known", known.cast("int"))
+    )
+    links, known_count, self_count, distinct_pairs = pairs.agg(
+        F.sum("c"),
+        F.sum(F.col("c") * F.col("known")),
+        F.sum(F.when(F.col("src") == F.col("dst"), F.col("c")).otherwise(0)),
+        F.count(F.lit(1)),
+    ).first()
+    max_out, with_out = (
+        pairs.groupBy("src").agg(F.sum("c").alias("d"), F.max("known").alias("k")).agg(F.max("d"), F.sum("k")).first()
+    )
+    max_in, with_in = (
+        pairs.groupBy("dst").agg(F.sum("c").alias("d"), F.max("known").alias("k")).agg(F.max("d"), F.sum("k")).first()
+    )
     row = (
         n,
         link_lines,
         malformed or 0,
-        links,
+        links or 0,
         known_count or 0,
         distinct_pairs,
         self_count or 0,
