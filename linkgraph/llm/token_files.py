@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from linkgraph.session import scratch_path
 
 BLOCK_IDS = 65_536
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 REMEMBERED_LENGTH = 80
 END_ID = 1
 BLOCKS_SCHEMA = (
@@ -40,34 +40,67 @@ BLOCKS_SCHEMA = (
 
 
 class WordEncoder:
-    """Encode texts with a tokenizer whose words never reach across white space.
+    """Encode texts with a lower-casing tokenizer whose words never reach across white space.
 
-    The tokenizer encodes every word it has not met; known words are looked up.  Ids come
+    Known words are looked up; the tokenizer encodes the others, many at a time.  Ids come
     as little-endian 32-bit integers.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json = tokenizer_json
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = None
 
     def __getstate__(self) -> dict:
         return {"tokenizer_json": self.tokenizer_json, "known": {}, "tokenizer": None}
 
+    def _load(self) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        pieces = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(pieces.values()) + 1, bool)
+        self.ends_word[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: plain ones joined into lines, which is cheaper than one by one."""
+        known, texts = self.known, [w.decode("utf-8", "replace") for w in words]
+        plain = [(w, t) for w, t in zip(words, texts) if t.isalpha()]
+        other = [(w, t) for w, t in zip(words, texts) if not t.isalpha()]
+        for at in range(0, len(plain), 200):
+            part = plain[at : at + 200]
+            (ids,) = self._ids([" ".join(t for _, t in part)])
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) != len(part):  # a letter that the tokenizer splits from its mark
+                other += part
+                continue
+            data, start = ids.tobytes(), 0
+            for (word, _), end in zip(part, ends.tolist()):
+                known[word] = data[start:end]
+                start = end
+        known.update((w, ids.tobytes()) for (w, _), ids in zip(other, self._ids([t for _, t in other])))
+
     def encode(self, text: str | None) -> bytes:
         if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        words = (text or "").replace("\n", " ").split(" ")
-        known = self.known
-        new = [word for word in set(words) if word not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
+            self._load()
+        data = (text or "").encode("utf-8", "replace").replace(b"\n", b" ")
+        if b"<|" not in data:  # special strings count only as written
+            data = data.lower()
+        words, known = data.split(b" "), self.known
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
-            new = list(set(words))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = {word for word in words if word not in known}
+        if new:
+            # A comma or full stop after a letter is always a token of its own.
+            ended = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
+            parts = {w[:-1] for w in ended} | {w[-1:] for w in ended} | (new - ended)
+            self._learn([w for w in parts if w not in known])
+            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
         ids = b"".join([known[word] for word in words])
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
