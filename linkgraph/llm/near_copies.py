@@ -120,8 +120,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
             pa.array(map(len, sets), pa.int64()),
             pa.array([s.tobytes() if len(s) <= MAX_SMALL else None for s in sets], pa.binary()),
+            pa.array([sketch(s) for s in sets], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "size", "grams"])
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "size", "grams", "sketch"])
 
 
 def _subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,55 +251,71 @@ def _inverted_lists(docs: DataFrame, least: int, buckets: int) -> DataFrame:
     return lists.applyInArrow(gather, "gram long, key long, size long, hub long")
 
 
-def _sets_of(docs: DataFrame, described: DataFrame, keys: DataFrame) -> DataFrame:
-    """The shingles and the sketch of the named sets, each read from one document."""
+def _unless_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches do not prove to be no links."""
+
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, size_a: pd.Series, b: pd.Series, size_b: pd.Series) -> pd.Series:
+        one, two = (np.frombuffer(b"".join(side), "<u8").reshape(len(side), -1) for side in (a, b))
+        apart = np.bitwise_count(one ^ two).sum(axis=1, dtype="i8")
+        return 9 * pd.Series(apart) <= size_a.reset_index(drop=True) + size_b.reset_index(drop=True)
+
+    sides = [sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "sketch")]) for side in "ab"]
+    known = pairs.join(sides[0], F.col("a") == F.col("key_a")).join(sides[1], F.col("b") == F.col("key_b"))
+    known = known.filter(5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b"))
+    return known.filter(may_link("sketch_a", "size_a", "sketch_b", "size_b")).select("a", "b")
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are linked, by comparing their whole sets.
+
+    Each set is read again from one document, so that only sets in question are shuffled.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text) for text in _texts(batch)]
-            arrays = [
-                pa.array([set_key(s) for s in sets], pa.int64()),
-                pa.array([s.tobytes() for s in sets], pa.binary()),
-                pa.array([sketch(s) for s in sets], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "grams", "sketch"])
-
-    chosen = materialize(described.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")))
-    small = 64 * chosen.count() < BROADCAST_LIMIT_BYTES
-    chosen = chosen.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left_semi")
-    return materialize(texts.mapInArrow(read, "key long, grams binary, sketch binary").dropDuplicates(["key"]))
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked, by comparing their whole sets."""
+            arrays = [pa.array(map(set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "grams"])
 
     @F.pandas_udf("boolean")
     def similar(first: pd.Series, second: pd.Series) -> pd.Series:
         both = zip(first, second)
         return pd.Series([linked(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")) for a, b in both], dtype=bool)
 
+    pairs = materialize(pairs)
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    chosen = described.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = materialize(chosen.select("doc_id").distinct())
+    small = 64 * chosen.count() < BROADCAST_LIMIT_BYTES
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left_semi")
+    sets = materialize(texts.mapInArrow(read, "key long, grams binary").dropDuplicates(["key"]))
     one = sets.select(F.col("key").alias("a"), F.col("grams").alias("grams_a"))
     two = sets.select(F.col("key").alias("b"), F.col("grams").alias("grams_b"))
     return pairs.join(one, "a").join(two, "b").filter(similar("grams_a", "grams_b")).select("a", "b")
 
 
-def _left_over(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+def _left_over(lists: DataFrame, links: DataFrame, sets: DataFrame, groups: int) -> DataFrame:
     """Pairs within a list that its hub does not connect, unless sketches prove them apart."""
 
     def compare(table: pa.Table) -> pa.Table:
-        side, keys, free = (table.column(c).to_numpy(zero_copy_only=False) for c in ("side", "key", "free"))
-        sizes = table.column("size").to_numpy()
+        table = table.sort_by([("gram", "ascending"), ("first", "ascending"), ("second", "ascending")])
+        names = ("gram", "first", "second", "side", "free", "key", "size")
+        gram, first, second, side, free, keys, sizes = (table.column(c).to_numpy() for c in names)
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u8").reshape(len(keys), -1)
-        left, right, found = np.flatnonzero(side != 1), np.flatnonzero(side != 0), []
-        for i in left.tolist():
-            other = right if free[i] else right[free[right]]
-            other = other[keys[other] != keys[i]]
-            low, high = np.minimum(sizes[other], sizes[i]), np.maximum(sizes[other], sizes[i])
-            other = other[5 * low >= 4 * high]
-            apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype="i8")
-            other = other[9 * apart <= sizes[other] + sizes[i]]
-            found.append(np.stack([np.minimum(keys[other], keys[i]), np.maximum(keys[other], keys[i])], axis=1))
+        new = (gram[1:] != gram[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+        starts, found = [0, *(np.flatnonzero(new) + 1).tolist(), len(keys)], []
+        for start, end in zip(starts, starts[1:]):
+            members = np.arange(start, end)
+            right = members[side[start:end] != 0]
+            open_right = right[free[right]]
+            for i in members[side[start:end] != 1].tolist():
+                other = right if free[i] else open_right
+                other = other[5 * np.minimum(sizes[other], sizes[i]) >= 4 * np.maximum(sizes[other], sizes[i])]
+                apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype="i8")
+                other = other[(9 * apart <= sizes[other] + sizes[i]) & (keys[other] != keys[i])]
+                if len(other):
+                    found.append(np.stack([np.minimum(keys[other], keys[i]), np.maximum(keys[other], keys[i])], axis=1))
         pairs = np.unique(np.concatenate([*found, np.empty((0, 2), "i8")]), axis=0)
         return pa.table([np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])], ["a", "b"])
 
@@ -306,7 +323,7 @@ def _left_over(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame
     marked = lists.filter("key <> hub").join(known, ["hub", "key"], "left")
     marked = marked.select("gram", "key", "size", F.col("linked").isNull().alias("free"))
     open_lists = marked.groupBy("gram").agg(F.count("*").alias("n"), F.max("free").alias("any_free")).filter("any_free AND n > 1")
-    # A long list is compared block by block, every pair of blocks in a group of its own.
+    # A long list is compared block by block, and pairs of blocks are spread over all groups.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = marked.join(open_lists.select("gram", blocks.alias("blocks")), "gram")
     members = members.withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
@@ -317,7 +334,8 @@ def _left_over(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame
         F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
     )
     members = members.join(sets.select("key", "sketch"), "key")
-    return members.groupBy("gram", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+    groups = F.pmod(F.xxhash64("gram", "first", "second"), F.lit(groups)).alias("group")
+    return members.groupBy(groups).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -328,17 +346,17 @@ def near_copies(documents: DataFrame) -> DataFrame:
     Rows that repeat stay; other columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = 4 * shuffle_partitions(docs.sparkSession) + 1
-    described = materialize(docs.mapInArrow(_describe, "doc_id long, key long, size long, grams binary"))
+    buckets = 2 * shuffle_partitions(docs.sparkSession) + 1
+    described = materialize(docs.mapInArrow(_describe, "doc_id long, key long, size long, grams binary, sketch binary"))
     sets = described.filter("key IS NOT NULL").select("key", "size").distinct()
     sizes = sets.filter(F.col("size") <= 2 * MAX_SMALL).groupBy("size").count().collect()
     boundary = choose_boundary(dict(map(tuple, sizes)))
 
     lists = materialize(_inverted_lists(docs, partner_sizes(boundary + 1)[0], buckets))
-    members = _sets_of(docs, described, lists.select("key").distinct())
+    known = materialize(described.filter("key IS NOT NULL").select("key", "size", "sketch").dropDuplicates(["key"]))
     pairs = lists.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    links = materialize(_compared(pairs, members))
-    more = _compared(_left_over(lists, links, members), members)
+    links = materialize(_compared(_unless_apart(pairs, known), docs, described))
+    more = _compared(_left_over(lists, links, known, buckets), docs, described)
     found = components(_small_links(described, boundary).union(links).union(more))
 
     grouped = described.join(found, described.key == found.node, "left")
