@@ -15,7 +15,7 @@ from linkgraph.operators.rank import (
     build_transitions,
     check_damping,
     check_iterations,
-    contributions,
+    first_contributions,
     damp,
     dense_vector,
     initial_ranks,
@@ -36,7 +36,7 @@ __all__ = [
     "check_damping",
     "check_iterations",
     "check_top_results",
-    "contributions",
+    "first_contributions",
     "damp",
     "degree_histogram",
     "degree_per_page",

@@ -9,7 +9,10 @@ without out-links is lost, never redistributed, and the round count is exact.
 
 Physical design
 ---------------
-* The transition table is built once and persisted.  Sources are split in two:
+* The parsed links are checkpointed to shared storage, and the transition table built from
+  them is kept in memory.  So a lost executor costs no parsing, and no later query can
+  match the table by its plan and read an old dump.  Its partition count follows the number
+  of links.  Sources are split in two:
   **cold** sources, hash-partitioned by ``src`` so each round's join with the rank vector
   (which leaves the previous round's aggregation partitioned by page id) shuffles only the
   rank vector; and **hot** sources, whose links exceed half an even per-partition share.
@@ -32,7 +35,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.degrees import out_degree
@@ -41,6 +44,8 @@ from linkgraph.session import materialize, shuffle_partitions
 # Sources with at least this many links can be hot even in a small graph; below it the
 # skew is too small to matter.
 MIN_HOT_LINKS = 10_000
+# Links that one partition of the transition table holds at most on average.
+LINKS_PER_PARTITION = 5_000_000
 
 
 def check_damping(damping: float) -> float:
@@ -79,6 +84,11 @@ class Transitions:
         self.hot.unpersist()
 
 
+def link_partitions(spark: SparkSession, num_links: int) -> int:
+    """Partitions of the transition table: the session's count, or more for many links."""
+    return max(shuffle_partitions(spark), math.ceil(num_links / LINKS_PER_PARTITION))
+
+
 def hot_threshold(num_links: int, partitions: int) -> int:
     """Out-degree from which a source is hot: half an even share of one partition.
 
@@ -99,10 +109,10 @@ def build_transitions(known_edges: DataFrame, min_hot_links: int | None = None)
     ``known_edges`` is (src, dst) with both ends pages; repeated links give repeated rows.
     """
     spark = known_edges.sparkSession
-    partitions = shuffle_partitions(spark)
-    known = known_edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    degrees = out_degree(known).persist(StorageLevel.MEMORY_AND_DISK)
+    known = materialize(known_edges.select("src", "dst"))
+    degrees = materialize(out_degree(known))
     num_links = degrees.agg(F.sum("out_degree")).first()[0] or 0
+    partitions = link_partitions(spark, num_links)
     threshold = hot_threshold(num_links, partitions)
     if min_hot_links is not None:
         threshold = max(1, min(threshold, min_hot_links))
@@ -110,11 +120,8 @@ def build_transitions(known_edges: DataFrame, min_hot_links: int | None = None)
     hot_rows = degrees.filter(F.col("out_degree") >= threshold).collect()
     hot = sorted(r["id"] for r in hot_rows)
     cold_links, hot_links = _split(known, hot, partitions)
-    cold = (
-        cold_links.withColumn("out_degree", F.count(F.lit(1)).over(Window.partitionBy("src")))
-        .withColumn("weight", F.lit(1.0) / F.col("out_degree"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    cold = cold_links.withColumn("out_degree", F.count(F.lit(1)).over(Window.partitionBy("src")))
+    cold = cold.withColumn("weight", F.lit(1.0) / F.col("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
     if hot:
         hot_degrees = spark.createDataFrame(
             [(r["id"], r["out_degree"]) for r in hot_rows], "src bigint, out_degree bigint"
@@ -126,10 +133,6 @@ def build_transitions(known_edges: DataFrame, min_hot_links: int | None = None)
         hot_t = cold.limit(0)
     hot_t = hot_t.select("src", "dst", "out_degree", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     cold = cold.select("src", "dst", "out_degree", "weight")
-    cold.count()
-    hot_t.count()
-    known.unpersist()
-    degrees.unpersist()
     return Transitions(cold=cold, hot=hot_t, hot_sources=hot, num_links=num_links)
 
 
@@ -137,11 +140,10 @@ def transitions_from_table(table: DataFrame, hot_sources: Sequence[int], num_lin
     """Reload a saved transition table (src, dst, out_degree, weight) for iteration."""
     spark = table.sparkSession
     hot = sorted(int(h) for h in hot_sources)
-    cold, hot_t = _split(table.select("src", "dst", "out_degree", "weight"), hot, shuffle_partitions(spark))
+    columns = table.select("src", "dst", "out_degree", "weight")
+    cold, hot_t = _split(columns, hot, link_partitions(spark, num_links))
     cold = cold.persist(StorageLevel.MEMORY_AND_DISK)
     hot_t = hot_t.persist(StorageLevel.MEMORY_AND_DISK)
-    cold.count()
-    hot_t.count()
     return Transitions(cold=cold, hot=hot_t, hot_sources=hot, num_links=num_links)
 
 
@@ -270,11 +272,13 @@ def initial_ranks(page_ids: DataFrame, num_pages: int) -> DataFrame:
     return page_ids.select("id", F.lit(1.0 / num_pages if num_pages else 0.0).alias("rank"))
 
 
-def contributions(transitions: DataFrame, ranks: DataFrame) -> DataFrame:
-    """(src, dst, contribution): what each known link passes on, weight times source rank."""
-    return transitions.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
-        "src", "dst", (F.col("weight") * F.col("rank")).alias("contribution")
-    )
+def first_contributions(transitions: DataFrame, num_pages: int) -> DataFrame:
+    """(src, dst, contribution): what each known link passes on in round 1.
+
+    Every source then has rank 1/N, so no join is needed and links stay where they are.
+    """
+    start = F.lit(1.0 / num_pages if num_pages else 0.0)
+    return transitions.select("src", "dst", (F.col("weight") * start).alias("contribution"))
 
 
 def rank_inflow(contribs: DataFrame) -> DataFrame:

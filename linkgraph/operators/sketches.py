@@ -29,16 +29,16 @@ def misra_gries_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def fold(keys, counts, new_keys, new_counts):
-            # Merge two summaries; keep counters above the (k+1)-th largest, minus it.
+            # Merge two summaries: lower the k largest counters by the next one.  Those that
+            # fall to zero stay, so that a flat distribution still names k values.
             all_keys = np.concatenate([keys, new_keys])
             all_counts = np.concatenate([counts, new_counts])
             uniq, inverse = np.unique(all_keys, return_inverse=True)
             summed = np.bincount(inverse, weights=all_counts, minlength=len(uniq)).astype(np.int64)
             if len(uniq) > k:
-                cut = np.partition(summed, len(summed) - k - 1)[len(summed) - k - 1]
-                summed = summed - cut
-                keep = summed > 0
-                uniq, summed = uniq[keep], summed[keep]
+                order = np.lexsort((uniq, -summed))
+                kept = np.sort(order[:k])
+                uniq, summed = uniq[kept], summed[kept] - summed[order[k]]
             return uniq, summed
 
         keys = np.empty(0, dtype=np.int64)

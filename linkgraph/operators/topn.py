@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.session import materialize
 
-# Above this many report rows, titles are matched with a broadcast semi-join instead of
-# an id list in the filter.
+# Above this many report rows, titles are matched by an ordinary join instead of an id
+# list in the filter.
 ID_LIST_LIMIT = 10_000
 
 
@@ -38,17 +38,15 @@ def with_titles(top: DataFrame, titles: DataFrame, max_rows: int = ID_LIST_LIMIT
 
     ``top`` is a report of at most ``max_rows`` rows.  It is computed once and held as a
     local table, and its ids filter the titles as a literal list, which a saved index
-    sorted by id can answer from Parquet statistics.  Longer reports are checkpointed and
-    matched with a broadcast semi-join instead.
+    sorted by id can answer from Parquet statistics.  Longer reports are joined with the
+    titles, and Spark chooses how by the sizes it measures.
     """
-    if max_rows <= ID_LIST_LIMIT:
-        rows = top.collect()
-        top = top.sparkSession.createDataFrame(rows, top.schema)
-        wanted = sorted({r["id"] for r in rows if r["id"] is not None})
-        hits = titles.filter(F.col("id").isin(wanted)) if wanted else titles.limit(0)
-    else:
-        top = materialize(top)
-        hits = titles.join(F.broadcast(top.select("id")), "id", "left_semi")
+    if max_rows > ID_LIST_LIMIT:
+        return materialize(top).join(titles.select("id", "title"), "id", "left")
+    rows = top.collect()
+    top = top.sparkSession.createDataFrame(rows, top.schema)
+    wanted = sorted({r["id"] for r in rows if r["id"] is not None})
+    hits = titles.filter(F.col("id").isin(wanted)) if wanted else titles.limit(0)
     return top.join(F.broadcast(hits.select("id", "title")), "id", "left")
 
 

@@ -16,7 +16,7 @@ from linkgraph.plans import analyses, jobs, ranking
 from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import scratch_path
-from linkgraph.sources.links import quarantine_link_lines, scan_link_lines_strict
+from linkgraph.sources.links import LINK_LINES_SCHEMA, quarantine_link_lines, scan_link_lines_strict
 from linkgraph.sources.titles import load_title_index
 from linkgraph.streaming import links as link_streams
 from linkgraph.streaming import titles as title_streams
@@ -58,14 +58,28 @@ def blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Link dump
 
 
+def _quarantined(spark: SparkSession, graph: LinkGraph) -> DataFrame:
+    path = scratch_path(spark, "link-quarantine")
+    quarantine_link_lines(graph.link_lines).write.parquet(path)
+    return spark.read.schema(LINK_LINES_SCHEMA).parquet(path)
+
+
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(path, line_no, src, dsts): every well-formed adjacency line, targets in line order."""
-    return _graph(spark, data_dir).parsed
+    """(path, line_no, src, dsts): every well-formed adjacency line, targets in line order.
+
+    Malformed lines are saved as a quarantine table in the shared folder.
+    """
+    graph = _graph(spark, data_dir)
+    _quarantined(spark, graph)
+    return graph.parsed
 
 
 def link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(path, line_no, line): every malformed adjacency line, to repair while analyses skip it."""
-    return quarantine_link_lines(_graph(spark, data_dir).link_lines)
+    """(path, line_no, line): every malformed adjacency line, to repair while analyses skip it.
+
+    The lines are saved as a table in the shared folder and read back from it.
+    """
+    return _quarantined(spark, _graph(spark, data_dir))
 
 
 def link_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,17 +328,22 @@ def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams: the folder's tables read as streams of Parquet files.
 
 
+def _table_path(data_dir: str, table: str) -> str:
+    """A table's path for a stream reader, which takes a single file only as a pattern."""
+    return f"{data_dir}/{table}.{{parquet}}"
+
+
 def streaming_link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed lines as link lines stream in, each exactly once."""
     folder = scratch_path(spark, "link-quarantine-stream")
-    link_streams.quarantine_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
+    link_streams.quarantine_stream(link_streams.read_link_stream(spark, _table_path(data_dir, "link_lines")), folder)
     return link_streams.read_quarantine(spark, folder)
 
 
 def streaming_in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-link counts kept current while link lines stream in."""
     folder = scratch_path(spark, "in-link-count-stream")
-    link_streams.in_link_count_stream(link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"), folder)
+    link_streams.in_link_count_stream(link_streams.read_link_stream(spark, _table_path(data_dir, "link_lines")), folder)
     return link_streams.read_counts(spark, folder)
 
 
@@ -337,7 +356,7 @@ def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.title_index_job(spark, g.title_lines, f"{folder}/index")
     titles = load_title_index(spark, f"{folder}/index").titles
     link_streams.in_link_count_stream(
-        link_streams.read_link_stream(spark, data_dir, glob="link_lines.parquet"),
+        link_streams.read_link_stream(spark, _table_path(data_dir, "link_lines")),
         f"{folder}/stream",
         titles=titles,
         leaderboard_n=100,
@@ -348,5 +367,5 @@ def streaming_top_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title index built from streamed title lines, ids as a batch build gives them."""
     folder = scratch_path(spark, "title-index-stream")
-    title_streams.stage_title_stream(title_streams.read_title_stream(spark, data_dir, glob="title_lines.parquet"), folder)
+    title_streams.stage_title_stream(title_streams.read_title_stream(spark, _table_path(data_dir, "title_lines")), folder)
     return title_streams.staged_title_index(spark, folder).titles

@@ -9,10 +9,9 @@ from linkgraph.operators.degrees import in_degree
 from linkgraph.operators.rank import (
     check_damping,
     check_iterations,
-    contributions,
     damp,
     dense_vector,
-    initial_ranks,
+    first_contributions,
     iterate_ranks,
     rank_inflow,
 )
@@ -36,7 +35,7 @@ def rank_report(graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n:
 
 def first_round_contributions(graph: LinkGraph) -> DataFrame:
     """(src, dst, contribution) of every known link in round 1."""
-    return contributions(graph.transitions.table(), initial_ranks(graph.page_ids(), graph.num_pages))
+    return first_contributions(graph.transitions.table(), graph.num_pages)
 
 
 def first_round_inflow(graph: LinkGraph) -> DataFrame:

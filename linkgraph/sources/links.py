@@ -47,25 +47,14 @@ def quarantine_link_lines(link_lines: DataFrame) -> DataFrame:
 def scan_link_lines_strict(link_lines: DataFrame) -> DataFrame:
     """Parse every line; the first malformed line met stops the job with an error.
 
-    The check is an expression in the scan itself (``raise_error``), so the dump is read
-    once and the error quotes the offending line with its file and line number.
+    The check is a filter on every line, so it runs whatever columns or counts a caller
+    reads, and the error quotes the offending line with its file and line number.
     """
-    parsed = with_parsed(link_lines)
-    checked = F.when(
-        F.col("parsed").isNull(),
-        F.raise_error(
-            F.concat(
-                F.lit("malformed link line at "),
-                F.col("path"),
-                F.lit(":"),
-                F.col("line_no").cast("string"),
-                F.lit(": "),
-                F.to_json(F.array(F.col("line"))),
-            )
-        ),
-    ).otherwise(F.col("parsed"))
-    return parsed.select("path", "line_no", checked.alias("parsed")).select(
-        "path", "line_no", F.col("parsed.src").alias("src"), F.col("parsed.dsts").alias("dsts")
+    place = F.concat(F.lit("malformed link line at "), "path", F.lit(":"), F.col("line_no").cast("string"))
+    fail = F.raise_error(F.concat(place, F.lit(": "), F.to_json(F.array("line")))).cast("boolean")
+    checked = link_lines.filter(F.when(is_well_formed("line"), F.lit(True)).otherwise(fail))
+    return checked.select(
+        "path", "line_no", link_line_source("line").alias("src"), link_line_targets("line").alias("dsts")
     )
 
 

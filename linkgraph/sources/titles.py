@@ -174,15 +174,19 @@ def save_title_index(index: TitleIndex, folder: str, mode: str = "errorifexists"
 
     The file table lets a later append check that new files sort after every indexed one.
     """
-    write_title_index(index.titles, f"{folder.rstrip('/')}/titles", mode=mode)
-    if index.files is not None:
-        index.files.offsets.select("path", "lines", "first_id", "last_id").write.mode(mode).parquet(
-            f"{folder.rstrip('/')}/files"
-        )
+    if index.files is None:
+        raise ValueError("only an index made from title lines can be saved")
+    folder = folder.rstrip("/")
+    write_title_index(index.titles, f"{folder}/titles/after=0", mode=mode)
+    index.files.offsets.select("path", "lines", "first_id", "last_id").write.mode(mode).parquet(f"{folder}/files")
 
 
 def load_title_index(spark: SparkSession, folder: str) -> TitleIndex:
-    return read_title_index(spark, f"{folder.rstrip('/')}/titles")
+    """Read a saved index.  Its file table says how many pages are complete."""
+    folder = folder.rstrip("/")
+    num_pages = spark.read.parquet(f"{folder}/files").agg(F.max("last_id")).first()[0] or 0
+    titles = spark.read.schema(f"{TITLE_INDEX_SCHEMA}, after bigint").parquet(f"{folder}/titles")
+    return TitleIndex(titles=titles.filter(F.col("id") <= num_pages).select("id", "title"), num_pages=int(num_pages))
 
 
 def append_title_lines(spark: SparkSession, folder: str, new_lines: DataFrame) -> TitleIndex:
@@ -190,6 +194,9 @@ def append_title_lines(spark: SparkSession, folder: str, new_lines: DataFrame) -
 
     Existing ids never change: new files number on from the current N.  A new file whose
     path sorts before or at the last indexed path would shift ids, so it is rejected.
+
+    The file table is written last.  An append that stops before that leaves the index as
+    it was, and running it again overwrites what it had written.
     """
     folder = folder.rstrip("/")
     current = load_title_index(spark, folder)
@@ -204,7 +211,7 @@ def append_title_lines(spark: SparkSession, folder: str, new_lines: DataFrame) -
             )
     shift = F.lit(current.num_pages).cast("bigint")
     added = _number_lines(new_lines, new_files, current.num_pages)
-    write_title_index(added, f"{folder}/titles", mode="append")
+    write_title_index(added, f"{folder}/titles/after={current.num_pages}", mode="overwrite")
     new_files.offsets.select(
         "path", "lines", (F.col("first_id") + shift).alias("first_id"), (F.col("last_id") + shift).alias("last_id")
     ).write.mode("append").parquet(f"{folder}/files")

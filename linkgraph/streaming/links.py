@@ -26,13 +26,11 @@ from linkgraph.plans.state import committed
 from linkgraph.sources.links import LINK_LINES_SCHEMA, edges_from_lines, with_parsed
 
 
-def read_link_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
+def read_link_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of (path, line_no, line) rows from Parquet files arriving in ``source``."""
     reader = spark.readStream.schema(LINK_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
 
 

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgraph.sources.titles import TITLE_LINES_SCHEMA, TitleIndex, index_titles
 
 
-def read_title_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
+def read_title_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TITLE_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
 
 
