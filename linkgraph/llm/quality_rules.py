@@ -16,11 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_distinct_words long, n_lines long, n_digits long, n_upper long"
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    "n_distinct_words", "n_lines", "n_digits", "n_upper",
 )
 # Learning reads at most this many labelled documents, the ones of the smallest id hash.
 LABELLED_ROWS = 20_000
@@ -69,11 +70,10 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(STATISTICS)
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in STATISTICS]))
 def statistics(texts: pd.Series) -> pd.DataFrame:
     """The statistics of a text column, as a struct."""
-    names = [part.split()[0] for part in STATISTICS.split(", ")]
-    return pd.DataFrame([text_statistics(t) for t in texts], columns=names, dtype="int64")
+    return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS), dtype="int64")
 
 
 # Else a filter on a statistic would have the optimizer count every text twice.
