@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = 65_536
@@ -32,19 +32,19 @@ class DomainModel(NamedTuple):
 
     ids: dict[bytes, int]
     words: np.ndarray
+    unigrams: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
 
     def losses(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Loss in nats of each word after the one before it, under background and target."""
-        unigram = (self.words[words] + 1) / (self.words.sum(axis=0) + len(self.words))
         counts = np.zeros((len(words), 2))
         if len(self.pairs):
             keys = before * np.int64(len(self.words)) + words
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
             known = self.pairs[at] == keys
             counts[known] = self.pair_counts[at[known]]
-        return -np.log((counts + BACK_OFF * unigram) / (self.words[before] + BACK_OFF))
+        return -np.log((counts + BACK_OFF * self.unigrams[words]) / (self.words[before] + BACK_OFF))
 
 
 def _words(column: pa.Array) -> Iterator[list[bytes]]:
@@ -83,12 +83,14 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY, bigrams: int = BIGRAMS)
     docs = docs.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     counted = docs.mapInArrow(_count_words, "word binary, background long, target long").groupBy("word")
     counted = counted.agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    totals = Observation()
+    counted = counted.observe(totals, F.sum("background").alias("background"), F.sum("target").alias("target"))
     kept = counted.orderBy(F.desc("background"), "word").limit(vocabulary - 1).toArrow()
-    totals = counted.agg(F.sum("background"), F.sum("target")).first()
     ids = {word: i for i, word in enumerate(kept.column("word").to_pylist(), 1)}
     words = np.stack([kept.column(c).to_numpy() for c in ("background", "target")], axis=1).astype("f8")
-    unknown = np.array([[t or 0 for t in totals]], "f8") - words.sum(axis=0)
+    unknown = np.array([[totals.get[side] or 0 for side in ("background", "target")]], "f8") - words.sum(axis=0)
     words = np.concatenate([unknown, words])
+    unigrams = (words + 1) / (words.sum(axis=0) + len(words))
     shared, size = spark.sparkContext.broadcast(ids), len(words)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,7 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY, bigrams: int = BIGRAMS)
     top = pairs.orderBy(F.desc("background"), "pair").limit(bigrams).toArrow()
     order = np.argsort(top.column("pair").to_numpy())
     counts = np.stack([top.column(c).to_numpy()[order] for c in ("background", "target")], axis=1)
-    return DomainModel(ids, words, top.column("pair").to_numpy()[order], counts.astype("f4"))
+    return DomainModel(ids, words, unigrams, top.column("pair").to_numpy()[order], counts.astype("f4"))
 
 
 def domain_scores(docs: DataFrame, model: DomainModel) -> DataFrame:
