@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.llm import broadcast_object
+
 Q = 10
 EDIT_SHARE = 0.08
 MIN_CHARS = 30
@@ -166,7 +168,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
             parts, part, held = [*parts, part], [], 0
     found = []
     for rows in [*parts, part]:
-        shared = spark.sparkContext.broadcast(BenchmarkIndex.build(rows, edit_share))
+        shared = broadcast_object(spark.sparkContext, BenchmarkIndex.build(rows, edit_share))
         found.append(texts.mapInArrow(searcher(shared), "doc_id long, item_id long, edits long, end long"))
     return reduce(DataFrame.union, found)
 

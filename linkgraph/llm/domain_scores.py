@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.llm import broadcast_object
+
 VOCABULARY = 65_536
 BIGRAMS = 1_000_000
 BACK_OFF = 8.0  # how many observations the unigram estimate weighs after each word
@@ -128,7 +130,7 @@ def domain_scores(docs: DataFrame, model: DomainModel) -> DataFrame:
     The first word is scored as if it followed an unknown one.  Documents without words have
     null losses and a null score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(docs.sparkSession.sparkContext, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

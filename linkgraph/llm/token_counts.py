@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.llm import broadcast_object
+
 SPACE = "▁"  # how the vocabulary writes a space
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 80
@@ -131,7 +133,7 @@ def with_token_counts(
     ``name`` is replaced.  The counter is broadcast (its size is the vocabulary's), and a
     worker keeps its remembered words from task to task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = broadcast_object(docs.sparkSession.sparkContext, counter)
 
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.llm import broadcast_object
 from linkgraph.session import scratch_path
 
 BLOCK_IDS = 65_536
@@ -141,7 +142,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        encoder = spark.sparkContext.broadcast(WordEncoder(file.read()))
+        encoder = broadcast_object(spark.sparkContext, WordEncoder(file.read()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
