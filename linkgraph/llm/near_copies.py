@@ -6,9 +6,10 @@ lists of their rarest shingles, and compared.  The size that divides them is the
 least estimated cost.
 
 Documents with equal sets are one entry from the start.  In an inverted list, every set is
-first compared with the list's most typical one; only sets that this does not link are
-compared with all others, after a sketch has ruled out most of those.  So a group of many
-near copies needs about one comparison for each, and still loses no link between groups.
+first compared with the list's most typical one.  The links found so far make groups, and
+only sets of different groups are compared after that, once a sketch has ruled out most of
+them.  So a group of many near copies needs about one comparison for each, and still loses
+no link between groups.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.llm.components import components
@@ -295,47 +296,61 @@ def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFr
     return pairs.join(one, "a").join(two, "b").filter(similar("grams_a", "grams_b")).select("a", "b")
 
 
-def _left_over(lists: DataFrame, links: DataFrame, sets: DataFrame, groups: int) -> DataFrame:
-    """Pairs within a list that its hub does not connect, unless sketches prove them apart."""
+def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+    """Pairs within a list that ``groups`` does not connect yet, unless sketches prove them apart.
+
+    ``groups`` has node and component.  Sets outside the group of the list's hub are called
+    free; every pair in question has a free set, so only those meet the whole list.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("gram", "ascending"), ("first", "ascending"), ("second", "ascending")])
-        names = ("gram", "first", "second", "side", "free", "key", "size")
-        gram, first, second, side, free, keys, sizes = (table.column(c).to_numpy() for c in names)
+        names = ("gram", "first", "second", "asks", "free", "key", "size", "component")
+        gram, first, second, asks, free, keys, sizes, owners = (table.column(c).to_numpy() for c in names)
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u8").reshape(len(keys), -1)
         new = (gram[1:] != gram[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         starts, found = [0, *(np.flatnonzero(new) + 1).tolist(), len(keys)], []
         for start, end in zip(starts, starts[1:]):
-            members = np.arange(start, end)
-            right = members[side[start:end] != 0]
-            open_right = right[free[right]]
-            for i in members[side[start:end] != 1].tolist():
-                other = right if free[i] else open_right
+            rows = np.arange(start, end)
+            listed = rows[~asks[rows]]
+            for i in rows[asks[rows]].tolist():
+                # Two free sets meet twice; the one of the larger key asks.
+                other = listed[(owners[listed] != owners[i]) & (~free[listed] | (keys[listed] < keys[i]))]
                 other = other[5 * np.minimum(sizes[other], sizes[i]) >= 4 * np.maximum(sizes[other], sizes[i])]
                 apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype="i8")
-                other = other[(9 * apart <= sizes[other] + sizes[i]) & (keys[other] != keys[i])]
+                other = other[9 * apart <= sizes[other] + sizes[i]]
                 if len(other):
                     found.append(np.stack([np.minimum(keys[other], keys[i]), np.maximum(keys[other], keys[i])], axis=1))
         pairs = np.unique(np.concatenate([*found, np.empty((0, 2), "i8")]), axis=0)
         return pa.table([np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])], ["a", "b"])
 
-    known = links.select(F.col("a").alias("hub"), F.col("b").alias("key"), F.lit(True).alias("linked"))
-    marked = lists.filter("key <> hub").join(known, ["hub", "key"], "left")
-    marked = marked.select("gram", "key", "size", F.col("linked").isNull().alias("free"))
-    open_lists = marked.groupBy("gram").agg(F.count("*").alias("n"), F.max("free").alias("any_free")).filter("any_free AND n > 1")
-    # A long list is compared block by block, and pairs of blocks are spread over all groups.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = marked.join(open_lists.select("gram", blocks.alias("blocks")), "gram")
-    members = members.withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    members = members.select(
-        "gram", "key", "size", "free", side.alias("side"),
-        F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+    own = groups.select(F.col("node").alias("key"), F.col("component").alias("own"))
+    hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
+    marked = lists.filter("key <> hub").join(own, "key", "left").join(hubs, "hub", "left")
+    marked = marked.select("gram", "key", "size", F.coalesce("own", "key").alias("component"), F.coalesce("home", "hub").alias("home"))
+    marked = marked.withColumn("free", F.col("component") != F.col("home")).drop("home")
+    open_lists = marked.groupBy("gram").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.count_if("free") / BLOCK).cast("int").alias("free_blocks"),
+        (F.min("component") != F.max("component")).alias("is_open"),
     )
+    members = marked.join(open_lists.filter("is_open").drop("is_open"), "gram")
+
+    # A long list is cut into blocks, its free sets too, and pairs of blocks go to all tasks.
+    def place(first: Column, second: Column, asks: bool) -> Column:
+        return F.struct(first.cast("int").alias("first"), second.cast("int").alias("second"), F.lit(asks).alias("asks"))
+
+    def every(blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+    block, free_block = (F.pmod(F.xxhash64("key"), F.col(n)) for n in ("blocks", "free_blocks"))
+    listed = F.transform(every("free_blocks"), lambda other: place(block, other, False))
+    asking = F.transform(every("blocks"), lambda other: place(other, free_block, True))
+    places = F.when(F.col("free"), F.concat(listed, asking)).otherwise(listed)
+    members = members.select("gram", "key", "size", "component", "free", F.inline(places))
     members = members.join(sets.select("key", "sketch"), "key")
-    groups = F.pmod(F.xxhash64("gram", "first", "second"), F.lit(groups)).alias("group")
-    return members.groupBy(groups).applyInArrow(compare, "a long, b long").distinct()
+    task = F.pmod(F.xxhash64("gram", "first", "second"), F.lit(tasks)).alias("task")
+    return members.groupBy(task).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -355,9 +370,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
     lists = materialize(_inverted_lists(docs, partner_sizes(boundary + 1)[0], buckets))
     known = materialize(described.filter("key IS NOT NULL").select("key", "size", "sketch").dropDuplicates(["key"]))
     pairs = lists.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    links = materialize(_compared(_unless_apart(pairs, known), docs, described))
-    more = _compared(_left_over(lists, links, known, buckets), docs, described)
-    found = components(_small_links(described, boundary).union(links).union(more))
+    links = _compared(_unless_apart(pairs, known), docs, described).union(_small_links(described, boundary))
+    groups = materialize(components(links))
+    more = _compared(_left_over(lists, groups, known, buckets), docs, described)
+    found = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     grouped = described.join(found, described.key == found.node, "left")
     grouped = grouped.select("doc_id", "key", "size", F.coalesce("component", "key").alias("component"))
