@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """
     if n < 4 or n % 4:
         raise ValueError("the window length must be a multiple of 4")
-    buckets = 4 * shuffle_partitions(docs.sparkSession) + 1  # odd, as ids may come in even steps
+    buckets = 2 * shuffle_partitions(docs.sparkSession) + 1  # odd, as ids may come in even steps
     smallest = -(2**62)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest))
     texts = docs.select(key.alias("doc_id"), "text")
