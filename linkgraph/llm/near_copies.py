@@ -202,7 +202,7 @@ def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _inverted_lists(docs: DataFrame, least: int, buckets: int) -> DataFrame:
-    """Lists of sets that share a rare shingle: gram, key, size and hub, the most typical set.
+    """Lists of sets that share a rare shingle: gram, key, size, hub, the most typical set, and hub_size.
 
     The most typical set has the fewest shingles that are rare in the corpus.  A list names
     each set once, and lists of a single set are left out.
@@ -244,16 +244,16 @@ def _inverted_lists(docs: DataFrame, least: int, buckets: int) -> DataFrame:
         again[1:] = (rows["gram"][1:] == rows["gram"][:-1]) & (rows["key"][1:] == rows["key"][:-1])
         rows = rows[~again]
         _, first, owner, n = np.unique(rows["gram"], return_index=True, return_inverse=True, return_counts=True)
-        hubs, many = rows["key"][first][owner], n[owner] > 1
-        columns = [rows["gram"].astype("i8"), rows["key"], rows["size"].astype("i8"), hubs]
-        return pa.table([np.ascontiguousarray(c[many]) for c in columns], ["gram", "key", "size", "hub"])
+        hubs, many = rows[first][owner], n[owner] > 1
+        columns = [rows["gram"].astype("i8"), rows["key"], rows["size"], hubs["key"], hubs["size"]]
+        return pa.table([np.ascontiguousarray(c[many]) for c in columns], ["gram", "key", "size", "hub", "hub_size"])
 
     lists = docs.select("text").mapInArrow(post, "bucket int, data binary").groupBy("bucket")
-    return lists.applyInArrow(gather, "gram long, key long, size long, hub long")
+    return lists.applyInArrow(gather, "gram long, key long, size int, hub long, hub_size int")
 
 
 def _unless_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and sketches do not prove to be no links."""
+    """The pairs (a, b) that sketches do not prove to be no links."""
 
     @F.pandas_udf("boolean")
     def may_link(a: pd.Series, size_a: pd.Series, b: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -263,7 +263,6 @@ def _unless_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     sides = [sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "sketch")]) for side in "ab"]
     known = pairs.join(sides[0], F.col("a") == F.col("key_a")).join(sides[1], F.col("b") == F.col("key_b"))
-    known = known.filter(5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b"))
     return known.filter(may_link("sketch_a", "size_a", "sketch_b", "size_b")).select("a", "b")
 
 
@@ -324,6 +323,7 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int)
         pairs = np.unique(np.concatenate([*found, np.empty((0, 2), "i8")]), axis=0)
         return pa.table([np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])], ["a", "b"])
 
+    groups = F.broadcast(groups) if 64 * groups.count() < BROADCAST_LIMIT_BYTES else groups
     own = groups.select(F.col("node").alias("key"), F.col("component").alias("own"))
     hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
     marked = lists.filter("key <> hub").join(own, "key", "left").join(hubs, "hub", "left")
@@ -369,7 +369,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     lists = materialize(_inverted_lists(docs, partner_sizes(boundary + 1)[0], buckets))
     known = materialize(described.filter("key IS NOT NULL").select("key", "size", "sketch").dropDuplicates(["key"]))
-    pairs = lists.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+    # Sets are linked only if the smaller has four fifths of the larger one's size.
+    pairs = lists.filter("key <> hub AND 5 * least(size, hub_size) >= 4 * greatest(size, hub_size)")
+    pairs = pairs.select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     links = _compared(_unless_apart(pairs, known), docs, described).union(_small_links(described, boundary))
     groups = materialize(components(links))
     more = _compared(_left_over(lists, groups, known, buckets), docs, described)
