@@ -13,7 +13,7 @@ from pyspark import Broadcast, SparkContext, cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _ByValue:
+class ByValue:
     """Pickles as the value it holds, with the value's classes."""
 
     def __init__(self, value: object):
@@ -25,4 +25,4 @@ class _ByValue:
 
 def broadcast_object(context: SparkContext, value: object) -> Broadcast:
     """Broadcast an object of a class of this package; tasks read it as ``value``."""
-    return context.broadcast(_ByValue(value))
+    return context.broadcast(ByValue(value))
