@@ -66,15 +66,19 @@ class Windows:
         return found
 
 
-def _ranks(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """How many equal hashes stand at earlier places."""
+def _ranked(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the distinct entries are, and how many equal hashes stand at earlier places.
+
+    A place that comes twice, from a row that repeats a document whole, is one entry.
+    """
     order = np.lexsort((places["tag"], places["start"], places["doc"], hashes))
-    ordered = hashes[order]
+    ordered, at = hashes[order], places[order]
+    again = np.zeros(len(order), bool)
+    again[1:] = (ordered[1:] == ordered[:-1]) & (at[1:] == at[:-1])
+    order, ordered = order[~again], ordered[~again]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]
-    ranks = np.empty(len(order), "i8")
     at = np.arange(len(order))
-    ranks[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return ranks
+    return order, at - np.maximum.accumulate(np.where(new, at, 0))
 
 
 def _rows(buckets: np.ndarray, settled: bool, *arrays: np.ndarray) -> list[tuple]:
@@ -96,7 +100,8 @@ def _table(rows: list[tuple]) -> pa.Table:
 
 def _sent(keys: np.ndarray, hashes: np.ndarray, places: np.ndarray, buckets: int) -> list[tuple]:
     """Rows for what other tasks must see: two places of each window; the rest is settled."""
-    rest = _ranks(hashes, places) > 1
+    chosen, ranks = _ranked(hashes, places)
+    keys, hashes, places, rest = keys[chosen], hashes[chosen], places[chosen], ranks > 1
     home = (keys % np.uint64(buckets)).astype("i4")
     rows = _rows(home[~rest], False, keys[~rest], hashes[~rest], places[~rest])
     if rest.any():
@@ -120,7 +125,8 @@ def _repeats(packed: DataFrame, buckets: int, keep_first: bool) -> DataFrame:
         _, owner, n = np.unique(keys, return_inverse=True, return_counts=True)
         alive = n[owner] > 1
         hashes, places = hashes[alive], places[alive]
-        found = _ranks(hashes, places) > 0
+        chosen, ranks = _ranked(hashes, places)
+        hashes, places, found = hashes[chosen], places[chosen], ranks > 0
         if not keep_first:
             found = np.isin(hashes, hashes[found])
         found = np.concatenate([places[found], _array(settled, "places", PLACE)])
