@@ -113,17 +113,23 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
         yield text.as_py()
 
 
+def _row() -> Column:
+    """A 64-bit name for a row: only rows that agree in id and text share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(text) for text in _texts(batch)]
         arrays = [
             batch.column(0),
+            batch.column(1),
             pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
             pa.array(map(len, sets), pa.int64()),
             pa.array([s.tobytes() if len(s) <= MAX_SMALL else None for s in sets], pa.binary()),
             pa.array([sketch(s) for s in sets], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "size", "grams", "sketch"])
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "row", "key", "size", "grams", "sketch"])
 
 
 def _subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +275,7 @@ def _unless_apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked, by comparing their whole sets.
 
-    Each set is read again from one document, so that only sets in question are shuffled.
+    Each set is read again from one row, so that only sets in question are shuffled.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,10 +291,10 @@ def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFr
 
     pairs = materialize(pairs)
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    chosen = described.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(chosen.select("doc_id").distinct())
+    chosen = described.join(keys, "key").groupBy("key").agg(F.min("row").alias("row"))
+    chosen = materialize(chosen.select("row").distinct())
     small = 64 * chosen.count() < BROADCAST_LIMIT_BYTES
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left_semi")
+    texts = docs.select("row", "text").join(F.broadcast(chosen) if small else chosen, "row", "left_semi")
     sets = materialize(texts.mapInArrow(read, "key long, grams binary").dropDuplicates(["key"]))
     one = sets.select(F.col("key").alias("a"), F.col("grams").alias("grams_a"))
     two = sets.select(F.col("key").alias("b"), F.col("grams").alias("grams_b"))
@@ -353,16 +359,11 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int)
     return members.groupBy(task).applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
-    """Group documents by similarity: doc_id, n_shingles and component_id.
-
-    ``component_id`` is the smallest doc_id that links lead to, the document's own included.
-    Documents without words are linked with none.  Null ids count as larger than all others.
-    Rows that repeat stay; other columns are ignored.
-    """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _grouped(documents: DataFrame) -> DataFrame:
+    """Rows doc_id, row, size and component, a key of the group; null without words."""
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _row().alias("row"), "text")
     buckets = 2 * shuffle_partitions(docs.sparkSession) + 1
-    described = materialize(docs.mapInArrow(_describe, "doc_id long, key long, size long, grams binary, sketch binary"))
+    described = materialize(docs.mapInArrow(_describe, "doc_id long, row long, key long, size long, grams binary, sketch binary"))
     sets = described.filter("key IS NOT NULL").select("key", "size").distinct()
     sizes = sets.filter(F.col("size") <= 2 * MAX_SMALL).groupBy("size").count().collect()
     boundary = choose_boundary(dict(map(tuple, sizes)))
@@ -378,19 +379,39 @@ def near_copies(documents: DataFrame) -> DataFrame:
     found = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     grouped = described.join(found, described.key == found.node, "left")
-    grouped = grouped.select("doc_id", "key", "size", F.coalesce("component", "key").alias("component"))
-    firsts = grouped.filter("key IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.select("doc_id", "row", "size", F.coalesce("component", "key").alias("component"))
+
+
+def near_copies(documents: DataFrame) -> DataFrame:
+    """Group documents by similarity: doc_id, n_shingles and component_id.
+
+    ``component_id`` is the smallest doc_id that links lead to, the document's own included.
+    Documents without words are linked with none.  Null ids count as larger than all others.
+    Rows that repeat stay; other columns are ignored.
+    """
+    grouped = _grouped(documents)
+    firsts = grouped.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = grouped.join(firsts, "component", "left")
     return grouped.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def first_of_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group, that of the smallest id, with its columns unchanged.
+    """One row of each group, of the smallest id (null last), with its columns unchanged.
 
-    Rows that repeat that id all stay.
+    Documents without words are in no group and all stay.
     """
-    groups = near_copies(docs).filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    return docs.join(groups.distinct(), F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    grouped = materialize(_grouped(docs).filter("component IS NOT NULL").select("doc_id", "row", "component"))
+    firsts = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("first"))
+    marked = grouped.join(firsts, "component")
+    copies = marked.filter("row <> first").select(F.col("row").alias("copy")).distinct()
+    kept = docs.join(copies, _row() == F.col("copy"), "left_anti")
+    # Rows that agree in id and text may both be first; only those are compared again.
+    again = materialize(marked.filter("row = first").groupBy(F.col("row").alias("again")).count().filter("count > 1").select("again"))
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, _row() == F.col("again"), "left_anti")
+    twice = kept.join(again, _row() == F.col("again"), "left_semi").select(F.struct("*").alias("doc"), _row().alias("row"))
+    return once.union(twice.dropDuplicates(["row"]).select("doc.*"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
