@@ -1,8 +1,8 @@
 """Find phrases whose words occur together far more often than chance would have it.
 
-Frequent words get ids in the order of their frequency.  Pairs of neighbouring ids are counted
+Frequent words are ranked by their frequency.  Pairs of neighbouring ranks are counted
 in square tiles of the plane of all pairs: tiles that are well filled, those of the most frequent
-ids, by a dense array with a cell for each pair, all others as sorted coordinates.  Frequent
+ones, by a dense array with a cell for each pair, all others as sorted coordinates.  Frequent
 pairs are ranked in turn and take the place of the words they start at, and pairs of neighbouring
 pairs are phrases of three words; two more such steps give those of four and five.  A phrase is
 frequent only if both its parts are, so no other phrase needs to be counted.
@@ -107,10 +107,11 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(read, WORDS)
 
 
-def _pairs(parts: DataFrame, ranked: DataFrame) -> DataFrame:
+def _pairs(parts: DataFrame, found: DataFrame) -> DataFrame:
     """Put frequent phrases in the place of their parts and count neighbouring ones in each group.
 
-    ``ranked`` has home (the group), place and the phrase's id, which is smaller the more frequent it is.
+    ``found`` has home (the group), place, id and n of the frequent phrases.  In each group they
+    are ranked by frequency.
     """
     names = [part.split()[0] for part in PAIRS.split(", ")]
     kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
@@ -120,7 +121,7 @@ def _pairs(parts: DataFrame, ranked: DataFrame) -> DataFrame:
             return pa.Table.from_batches([_rows(names, kinds, 0, {})])
         group, items = texts.column("group")[0].as_py(), unpack(texts.column("items")[0].as_py())
         places, ids = answers.column("place").to_numpy(), answers.column("id").to_numpy()
-        order = np.argsort(ids)
+        order = np.lexsort((ids, -answers.column("n").to_numpy()))
         ids, ranks = ids[order], np.full(max(items.max(), places.max()) + 2, -1, "i8")
         ranks[places[order]] = np.arange(len(ids))
         items = ranks[items]  # the last rank is -1, as is the place of a break
@@ -134,21 +135,24 @@ def _pairs(parts: DataFrame, ranked: DataFrame) -> DataFrame:
         return pa.Table.from_batches([whole, _rows(names, kinds, len(times), columns)])
 
     texts = parts.filter("items IS NOT NULL").select("group", "items")
-    return texts.groupBy("group").cogroup(ranked.groupBy("home")).applyInArrow(pair, PAIRS)
+    return texts.groupBy("group").cogroup(found.groupBy("home")).applyInArrow(pair, PAIRS)
 
 
 def _frequent(parts: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases with at least ``least`` occurrences over all groups, and their places in the groups.
 
-    Ids follow the order of frequency; they are unique, with gaps.
+    A phrase's id is the number of its first row once rows are sorted by phrase.
     """
-    whole = F.sum("n").over(Window.partitionBy(*keys))
-    counted = parts.filter("place IS NOT NULL").select("group", "place", *keys, whole.alias("n"))
-    counted = saved(counted.filter(F.col("n") >= least), "phrase-places")
-    order = [F.desc("n"), *keys]
-    phrases = counted.select(*keys, "n").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
-    phrases = saved(phrases.withColumn("id", F.monotonically_increasing_id()), "phrases")
-    return phrases, counted.join(phrases.select(*keys, "id"), keys).select(F.col("group").alias("home"), "place", "id")
+    rows = parts.filter("place IS NOT NULL").select("group", "place", *keys, "n")
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys).withColumn("row", F.monotonically_increasing_id())
+    whole = Window.partitionBy(*keys)
+    counted = rows.select("group", "place", *keys, "row", F.sum("n").over(whole).alias("n"), F.min("row").over(whole).alias("id"))
+    is_first = (F.col("row") == F.col("id")).alias("is_first")
+    # The text or parts of a phrase are kept in its first row only.
+    kept = [F.when(F.col("row") == F.col("id"), F.col(key)).alias(key) for key in keys]
+    counted = saved(counted.filter(F.col("n") >= least).select("group", "place", *kept, "n", "id", is_first), "phrases")
+    phrases = counted.filter("is_first").select("id", *keys, "n")
+    return phrases, counted.select(F.col("group").alias("home"), "place", "id", "n")
 
 
 def _described(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
