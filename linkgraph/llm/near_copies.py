@@ -6,8 +6,9 @@ lists of their rarest shingles, and compared.  The size that divides them is the
 least estimated cost.
 
 Documents with equal sets are one entry from the start.  In an inverted list, every set is
-first compared with the list's most typical one.  The links found so far make groups, and
-only sets of different groups are compared after that, once a sketch has ruled out most of
+first compared with the list's most typical one, its hub.  The links found so far make groups.
+Then each set outside its hub's group is compared with the most similar set of another group, and
+last, only sets of groups that are still apart are compared, once a sketch has ruled out most of
 them.  So a group of many near copies needs about one comparison for each, and still loses
 no link between groups.
 """
@@ -301,19 +302,22 @@ def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFr
     return pairs.join(one, "a").join(two, "b").filter(similar("grams_a", "grams_b")).select("a", "b")
 
 
-def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int, nearest: bool) -> DataFrame:
     """Pairs within a list that ``groups`` does not connect yet, unless sketches prove them apart.
 
-    ``groups`` has node and component.  Sets outside the group of the list's hub are called
-    free; every pair in question has a free set, so only those meet the whole list.
+    ``groups`` has node and component.  Near copies share many lists, most of them with the same
+    hub, so all lists of one hub are taken together and a pair is met once.  Sets outside the
+    hub's group are called free; every pair in question has a free set, so only those meet the
+    whole list.  With ``nearest``, each free set gives only the pair with the most similar sketch:
+    no more pairs than sets, which connect most of a large group.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("gram", "ascending"), ("first", "ascending"), ("second", "ascending")])
-        names = ("gram", "first", "second", "asks", "free", "key", "size", "component")
-        gram, first, second, asks, free, keys, sizes, owners = (table.column(c).to_numpy() for c in names)
+        table = table.sort_by([("hub", "ascending"), ("first", "ascending"), ("second", "ascending")])
+        names = ("hub", "first", "second", "asks", "free", "key", "size", "component")
+        hub, first, second, asks, free, keys, sizes, owners = (table.column(c).to_numpy() for c in names)
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u8").reshape(len(keys), -1)
-        new = (gram[1:] != gram[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+        new = (hub[1:] != hub[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         starts, found = [0, *(np.flatnonzero(new) + 1).tolist(), len(keys)], []
         for start, end in zip(starts, starts[1:]):
             rows = np.arange(start, end)
@@ -323,8 +327,10 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int)
                 other = listed[(owners[listed] != owners[i]) & (~free[listed] | (keys[listed] < keys[i]))]
                 other = other[5 * np.minimum(sizes[other], sizes[i]) >= 4 * np.maximum(sizes[other], sizes[i])]
                 apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype="i8")
-                other = other[9 * apart <= sizes[other] + sizes[i]]
+                near = 9 * apart <= sizes[other] + sizes[i]
+                other, apart = other[near], apart[near]
                 if len(other):
+                    other = other[[apart.argmin()]] if nearest else other
                     found.append(np.stack([np.minimum(keys[other], keys[i]), np.maximum(keys[other], keys[i])], axis=1))
         pairs = np.unique(np.concatenate([*found, np.empty((0, 2), "i8")]), axis=0)
         return pa.table([np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])], ["a", "b"])
@@ -332,15 +338,16 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int)
     groups = F.broadcast(groups) if 64 * groups.count() < BROADCAST_LIMIT_BYTES else groups
     own = groups.select(F.col("node").alias("key"), F.col("component").alias("own"))
     hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
-    marked = lists.filter("key <> hub").join(own, "key", "left").join(hubs, "hub", "left")
-    marked = marked.select("gram", "key", "size", F.coalesce("own", "key").alias("component"), F.coalesce("home", "hub").alias("home"))
+    members = lists.filter("key <> hub").select("hub", "key", "size").distinct()
+    marked = members.join(own, "key", "left").join(hubs, "hub", "left")
+    marked = marked.select("hub", "key", "size", F.coalesce("own", "key").alias("component"), F.coalesce("home", "hub").alias("home"))
     marked = marked.withColumn("free", F.col("component") != F.col("home")).drop("home")
-    open_lists = marked.groupBy("gram").agg(
+    open_lists = marked.groupBy("hub").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
         F.ceil(F.count_if("free") / BLOCK).cast("int").alias("free_blocks"),
         (F.min("component") != F.max("component")).alias("is_open"),
     )
-    members = marked.join(open_lists.filter("is_open").drop("is_open"), "gram")
+    members = marked.join(open_lists.filter("is_open").drop("is_open"), "hub")
 
     # A long list is cut into blocks, its free sets too, and pairs of blocks go to all tasks.
     def place(first: Column, second: Column, asks: bool) -> Column:
@@ -353,9 +360,9 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int)
     listed = F.transform(every("free_blocks"), lambda other: place(block, other, False))
     asking = F.transform(every("blocks"), lambda other: place(other, free_block, True))
     places = F.when(F.col("free"), F.concat(listed, asking)).otherwise(listed)
-    members = members.select("gram", "key", "size", "component", "free", F.inline(places))
+    members = members.select("hub", "key", "size", "component", "free", F.inline(places))
     members = members.join(sets.select("key", "sketch"), "key")
-    task = F.pmod(F.xxhash64("gram", "first", "second"), F.lit(tasks)).alias("task")
+    task = F.pmod(F.xxhash64("hub", "first", "second"), F.lit(tasks)).alias("task")
     return members.groupBy(task).applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -375,10 +382,11 @@ def _grouped(documents: DataFrame) -> DataFrame:
     pairs = pairs.select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     links = _compared(_unless_apart(pairs, known), docs, described).union(_small_links(described, boundary))
     groups = materialize(components(links))
-    more = _compared(_left_over(lists, groups, known, buckets), docs, described)
-    found = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for nearest in (True, False):
+        more = _compared(_left_over(lists, groups, known, buckets, nearest), docs, described)
+        groups = materialize(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
-    grouped = described.join(found, described.key == found.node, "left")
+    grouped = described.join(groups, described.key == groups.node, "left")
     return grouped.select("doc_id", "row", "size", F.coalesce("component", "key").alias("component"))
 
 
