@@ -31,7 +31,7 @@ from linkgraph.llm import broadcast_object
 from linkgraph.session import scratch_path
 
 BLOCK_IDS = 65_536
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 300_000  # of about 200 bytes each, with their ids
 REMEMBERED_LENGTH = 80
 END_ID = 1
 BLOCKS_SCHEMA = (
