@@ -162,6 +162,7 @@ def rank_round(
     num_pages: int,
     dampings: Sequence[float],
     keep_previous: bool = False,
+    teleport: str | None = None,
 ) -> DataFrame:
     """One damped round for each damping factor: (id, rank_0, ..., rank_m) for every page.
 
@@ -173,7 +174,10 @@ def rank_round(
     rows can carry more: with ``keep_previous`` the previous ranks come out beside the new
     ones as ``before_j``, and any further columns of the page rows (such as a flag) are
     carried along unchanged, so per-round diagnostics need no join.
+
+    ``teleport`` names such a column: each page's share of the teleported rank, 1/N by default.
     """
+    share = F.lit(1.0 / num_pages) if teleport is None else F.col(teleport)
     cols = rank_columns(len(dampings))
     before = previous_columns(len(dampings))
     if prev is None:
@@ -216,7 +220,7 @@ def rank_round(
     return summed.select(
         "id",
         *[
-            (F.lit(float(b)) * F.col(c) + F.lit((1.0 - float(b)) / num_pages)).alias(c)
+            (F.lit(float(b)) * F.col(c) + F.lit(1.0 - float(b)) * share).alias(c)
             for b, c in zip(dampings, cols)
         ],
         *kept,
@@ -237,12 +241,14 @@ def iterate_ranks(
     start_round: int = 0,
     save_round: RoundHook | None = None,
     keep_previous: bool = False,
+    teleport: str | None = None,
 ) -> DataFrame | None:
     """Run rounds ``start_round + 1 .. iterations`` and return the last dense vector.
 
     ``save_round(k, vector)`` stores round k and returns the DataFrame to continue from;
     by default each round is checkpointed to shared storage.  Returns None when no round
-    runs and no start vector is given (the uniform vector is implicit).
+    runs and no start vector is given (the uniform vector is implicit).  A ``teleport`` column
+    must be among those of ``start``.
     """
     for b in dampings:
         check_damping(b)
@@ -252,7 +258,7 @@ def iterate_ranks(
     save = save_round or (lambda k, v: materialize(v))
     state = start
     for k in range(start_round + 1, iterations + 1):
-        state = save(k, rank_round(transitions, state, page_ids, num_pages, dampings, keep_previous))
+        state = save(k, rank_round(transitions, state, page_ids, num_pages, dampings, keep_previous, teleport))
     return state
 
 

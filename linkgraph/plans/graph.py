@@ -84,3 +84,8 @@ class LinkGraph:
     @cached_property
     def transitions(self) -> Transitions:
         return build_transitions(self.known_edges())
+
+    def release(self) -> None:
+        """Free the memory of the transition table; what was computed from it stays valid."""
+        if "transitions" in self.__dict__:
+            self.__dict__.pop("transitions").unpersist()

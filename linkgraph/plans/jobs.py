@@ -4,15 +4,17 @@ Each job writes into one folder:
 
 * ``title_index_job``: ``titles`` (id, title) sorted by id, and ``files`` (per-file ids).
 * ``in_links_job``: ``quarantine`` (malformed lines), ``in_links`` (full counts) and
-  ``report`` (text lines ``in_links<TAB>title``, best first).
+  ``report/top_results=<n>`` (text lines ``in_links<TAB>title``, best first).
 * ``rank_job``: ``quarantine``, ``transitions`` (src, dst, out_degree, weight),
-  ``ranks/round=<k>`` (the full vector after each round) and ``report`` (text lines
-  ``rank<TAB>title``).
-
-Both analyses record a manifest of their inputs and options.  Run again on the same
-folder with the same inputs and options, a job skips every step whose output is
-committed and resumes after the last saved round; a folder holding another run's state
-is refused.  Saved round vectors also cut the lineage of the iteration, so a lost
+  ``ranks/round=<k>`` (the full vector after each round) and ``report/top_results=<n>``
+  (text lines ``rank<TAB>title``).
+* ``topic_rank_job``: ``quarantine``, ``ranks`` (the final vector) and ``report/top_results=<n>``.
+
+The analyses record a manifest of their inputs and of the options that shape their full
+results.  Run again on the same folder with the same inputs and options, a job skips every
+step whose output is committed and resumes after the last saved round; a folder holding
+another run's state is refused.  The length of the report is no such option: another
+length is cut from the saved results, and its report stands beside the earlier ones.  Saved round vectors also cut the lineage of the iteration, so a lost
 executor never forces earlier rounds to be recomputed.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.degrees import in_degree, known_links
 from linkgraph.operators.rank import (
+    Transitions,
     build_transitions,
     check_damping,
     check_iterations,
@@ -31,6 +34,7 @@ from linkgraph.operators.rank import (
 )
 from linkgraph.operators.topn import check_top_results, titled_top_n
 from linkgraph.plans.state import JobFolder
+from linkgraph.session import materialize
 from linkgraph.sources.links import edges_from_lines, quarantine_link_lines
 from linkgraph.sources.tables import write_report
 from linkgraph.sources.titles import TitleIndex, index_titles, load_title_index, save_title_index
@@ -62,6 +66,15 @@ def _index(titles: DataFrame | TitleIndex, observed: DataFrame) -> TitleIndex:
     return index_titles(observed)
 
 
+def _saved_report(job: JobFolder, scores: DataFrame, score: str, n: int, titles: DataFrame) -> DataFrame:
+    """The top n of saved scores with titles; its text is written unless an earlier run did."""
+    report = titled_top_n(scores, score, n, titles)
+    name = f"report/top_results={n}"
+    if not job.done(name):
+        write_report(report, score, job.path(name), mode="overwrite")
+    return report
+
+
 def in_links_job(
     spark: SparkSession,
     link_lines: DataFrame,
@@ -81,7 +94,7 @@ def in_links_job(
     job = JobFolder(
         spark,
         folder,
-        {"job": "in_links", "top_results": n},
+        {"job": "in_links"},
         {"link_lines": link_lines, "title_lines": _title_input(title_lines)},
     )
     links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
@@ -96,10 +109,21 @@ def in_links_job(
     if stop_after_counts:
         return None
     counts = spark.read.schema("id bigint, in_links bigint").parquet(job.path("in_links"))
-    report = titled_top_n(counts, "in_links", n, index.titles)
-    if not job.done("report"):
-        write_report(report, "in_links", job.path("report"), mode="overwrite")
-    return report
+    return _saved_report(job, counts, "in_links", n, index.titles)
+
+
+def _saved_transitions(job: JobFolder, link_lines: DataFrame, num_pages: int) -> Transitions:
+    """The job's transition table, from an earlier run if that saved it."""
+    if job.done("transitions") and job.done("hot_sources"):
+        table = job.spark.read.schema(TRANSITIONS_SCHEMA).parquet(job.path("transitions"))
+        hot = [r["src"] for r in job.spark.read.parquet(job.path("hot_sources")).collect()]
+        return transitions_from_table(table, hot, table.count())
+    transitions = build_transitions(known_links(edges_from_lines(link_lines), num_pages))
+    transitions.table().write.mode("overwrite").parquet(job.path("transitions"))
+    job.spark.createDataFrame([(h,) for h in transitions.hot_sources], "src bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(job.path("hot_sources"))
+    return transitions
 
 
 def rank_job(
@@ -120,7 +144,7 @@ def rank_job(
     check_damping(damping)
     check_iterations(iterations)
     check_top_results(n)
-    options = {"job": "rank", "damping_factor": float(damping), "max_iterations": iterations, "top_results": n}
+    options = {"job": "rank", "damping_factor": float(damping), "max_iterations": iterations}
     job = JobFolder(spark, folder, options, {"link_lines": link_lines, "title_lines": _title_input(title_lines)})
     links, titles_in = job.inputs["link_lines"], job.inputs["title_lines"]
     if not job.done("quarantine"):
@@ -131,17 +155,6 @@ def rank_job(
     job.seal()
     num_pages = index.num_pages
     page_ids = index.page_ids()
-    if job.done("transitions") and job.done("hot_sources"):
-        table = spark.read.schema(TRANSITIONS_SCHEMA).parquet(job.path("transitions"))
-        hot = [r["src"] for r in spark.read.parquet(job.path("hot_sources")).collect()]
-        transitions = transitions_from_table(table, hot, table.count())
-    else:
-        transitions = build_transitions(known_links(edges_from_lines(link_lines), num_pages))
-        transitions.table().write.mode("overwrite").parquet(job.path("transitions"))
-        spark.createDataFrame([(h,) for h in transitions.hot_sources], "src bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(job.path("hot_sources"))
-
     def round_path(k: int) -> str:
         return job.path(f"ranks/round={k}")
 
@@ -160,14 +173,55 @@ def rank_job(
         return spark.read.schema(RANKS_SCHEMA).parquet(round_path(k)).select("id", F.col("rank").alias("rank_0"))
 
     if target > done:
-        start = iterate_ranks(
-            transitions, page_ids, num_pages, [damping], target, start=start, start_round=done, save_round=save
-        )
-    transitions.unpersist()
+        transitions = _saved_transitions(job, link_lines, num_pages)
+        try:
+            start = iterate_ranks(
+                transitions, page_ids, num_pages, [damping], target, start=start, start_round=done, save_round=save
+            )
+        finally:
+            transitions.unpersist()
     if target < iterations:
         return None
     ranks = start.select("id", F.col("rank_0").alias("rank"))
-    report = titled_top_n(ranks, "rank", n, index.titles)
-    if not job.done("report"):
-        write_report(report, "rank", job.path("report"), mode="overwrite")
-    return report
+    return _saved_report(job, ranks, "rank", n, index.titles)
+
+
+def topic_rank_job(
+    spark: SparkSession,
+    link_lines: DataFrame,
+    title_lines: DataFrame | TitleIndex,
+    folder: str,
+    topic: str,
+    damping: float = 0.85,
+    iterations: int = 2,
+    n: int = 100,
+) -> DataFrame:
+    """Rank pages by closeness to a topic: its pages are those whose title contains ``topic``.
+
+    Rank starts on the topic's pages, in equal shares, and teleports only there.  Returns (id,
+    title, rank), best first, of pages with any rank; no rows if no title contains the topic.
+    """
+    check_damping(damping)
+    check_iterations(iterations)
+    check_top_results(n)
+    options = {"job": "topic_rank", "topic": topic, "damping_factor": float(damping), "max_iterations": iterations}
+    job = JobFolder(spark, folder, options, {"link_lines": link_lines, "title_lines": _title_input(title_lines)})
+    if not job.done("quarantine"):
+        _parquet(quarantine_link_lines(job.inputs["link_lines"]), job.path("quarantine"))
+    index = _index(title_lines, job.inputs["title_lines"])
+    on_topic = F.col("title").contains(topic)
+    if not job.done("ranks"):
+        size = index.titles.filter(on_topic).count()
+        job.seal()
+        share = F.when(on_topic, F.lit(1.0 / max(size, 1))).otherwise(0.0)
+        start = materialize(index.titles.select("id", share.alias("rank_0"), share.alias("teleport")))
+        transitions = build_transitions(known_links(edges_from_lines(link_lines), index.num_pages))
+        try:
+            ranks = iterate_ranks(
+                transitions, index.page_ids(), index.num_pages, [damping], iterations, start=start, teleport="teleport"
+            )
+        finally:
+            transitions.unpersist()
+        _parquet(ranks.select("id", F.col("rank_0").alias("rank")), job.path("ranks"))
+    ranks = spark.read.schema(RANKS_SCHEMA).parquet(job.path("ranks"))
+    return _saved_report(job, ranks.filter("rank > 0"), "rank", n, index.titles)

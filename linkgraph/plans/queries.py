@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import degrees
 from linkgraph.operators.rank import initial_ranks as _initial_ranks
-from linkgraph.plans import analyses, jobs, ranking
+from linkgraph.operators.topn import with_place
+from linkgraph.plans import analyses, jobs, ranking, shape
 from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import scratch_path
@@ -193,7 +194,7 @@ def in_links_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(src, dst, out_degree, weight): every known link weighted by 1 / its source's out-degree."""
-    return _graph(spark, data_dir).transitions.table()
+    return ranking.transition_table(_graph(spark, data_dir))
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +307,40 @@ def rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rank_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "rank"), 0.85, 2, 100)
 
 
+def topic_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, rank): the 100 pages closest to the topic of films, by rank that teleports to film pages only."""
+    g = _graph(spark, data_dir)
+    return jobs.topic_rank_job(spark, g.link_lines, g.title_lines, scratch_path(spark, "topic-rank"), "_(film)")
+
+
+def reports_from_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(program, place, id, title, score): reports of 200 rows cut from the results of 100-row runs."""
+    g = _graph(spark, data_dir)
+    folder = scratch_path(spark, "saved-results")
+    found = None
+    for program, score, job in (("in_links", "in_links", jobs.in_links_job), ("rank", "rank", jobs.rank_job)):
+        job(spark, g.link_lines, g.title_lines, f"{folder}/{program}", n=100)
+        report = job(spark, g.link_lines, g.title_lines, f"{folder}/{program}", n=200)
+        report = with_place(report, score).select(
+            F.lit(program).alias("program"), "place", "id", "title", F.col(score).cast("double").alias("score")
+        )
+        found = report if found is None else found.union(report)
+    return found
+
+
+# Shape of the graph
+
+
+def clicks_from_main_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, clicks): the fewest clicks from page 1 to every page, null if there is no way."""
+    return shape.clicks_from_page(_graph(spark, data_dir), 1)
+
+
+def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, region): the core of pages that reach each other, and how every other page relates to it."""
+    return shape.bow_tie_regions(_graph(spark, data_dir))
+
+
 # Submitted runs
 
 

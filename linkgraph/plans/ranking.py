@@ -20,11 +20,19 @@ from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import materialize
 
 
+def iterate(graph: LinkGraph, pages: DataFrame, dampings: list[float], rounds: int, **options) -> DataFrame | None:
+    """Run rounds of the graph's rank, then free the transition table, also if a round fails."""
+    try:
+        return iterate_ranks(graph.transitions, pages, graph.num_pages, dampings, rounds, **options)
+    finally:
+        graph.release()
+
+
 def rank_vector(graph: LinkGraph, damping: float = 0.85, iterations: int = 2) -> DataFrame:
     """(id, rank) for every page after exactly ``iterations`` damped rounds."""
     check_damping(damping)
     check_iterations(iterations)
-    state = iterate_ranks(graph.transitions, graph.page_ids(), graph.num_pages, [damping], iterations)
+    state = iterate(graph, graph.page_ids(), [damping], iterations)
     return state.select("id", F.col("rank_0").alias("rank"))
 
 
@@ -33,9 +41,16 @@ def rank_report(graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n:
     return titled_top_n(rank_vector(graph, damping, iterations), "rank", n, graph.titles)
 
 
+def transition_table(graph: LinkGraph) -> DataFrame:
+    """(src, dst, out_degree, weight) of every known link, for a single use: nothing stays in memory."""
+    table = graph.transitions.table()
+    graph.release()
+    return table
+
+
 def first_round_contributions(graph: LinkGraph) -> DataFrame:
     """(src, dst, contribution) of every known link in round 1."""
-    return first_contributions(graph.transitions.table(), graph.num_pages)
+    return first_contributions(transition_table(graph), graph.num_pages)
 
 
 def first_round_inflow(graph: LinkGraph) -> DataFrame:
@@ -83,7 +98,7 @@ def rank_mass_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int = 10
         rows.append((k, float(total or 0.0), float(lost or 0.0)))
         return vector
 
-    iterate_ranks(graph.transitions, pages, n, [damping], rounds, save_round=measure)
+    iterate(graph, pages, [damping], rounds, save_round=measure)
     return spark.createDataFrame(rows, "round int, total_rank double, dangling_rank double")
 
 
@@ -104,9 +119,7 @@ def rank_change_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int =
         rows.append((k, float(l1 or 0.0), float(mx or 0.0)))
         return vector
 
-    iterate_ranks(
-        graph.transitions, graph.page_ids(), graph.num_pages, [damping], rounds, save_round=measure, keep_previous=True
-    )
+    iterate(graph, graph.page_ids(), [damping], rounds, save_round=measure, keep_previous=True)
     return spark.createDataFrame(rows, "round int, l1_change double, max_change double")
 
 
@@ -135,9 +148,7 @@ def rank_to_tolerance(
         return vector
 
     try:
-        iterate_ranks(
-            graph.transitions, graph.page_ids(), n, [damping], max_rounds, save_round=measure, keep_previous=True
-        )
+        iterate(graph, graph.page_ids(), [damping], max_rounds, save_round=measure, keep_previous=True)
     except Converged:
         pass
     last = state["last"] if state["last"] is not None else dense_vector(None, graph.page_ids(), n, 1)
@@ -146,8 +157,8 @@ def rank_to_tolerance(
 
 def dangling_rank_top(graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n: int = 100) -> DataFrame:
     """(id, title, rank): pages without known out-links holding the most rank."""
-    ranks = rank_vector(graph, damping, iterations)
-    leaking = ranks.join(dangling_ids(graph), "id")
+    dangling = materialize(dangling_ids(graph))
+    leaking = rank_vector(graph, damping, iterations).join(dangling, "id")
     return titled_top_n(leaking, "rank", n, graph.titles)
 
 
