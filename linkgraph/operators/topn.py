@@ -56,6 +56,23 @@ def titled_top_n(df: DataFrame, score: str, n: int, titles: DataFrame) -> DataFr
     return with_titles(top, titles, n).select("id", "title", score).orderBy(F.desc(score), F.asc("id"))
 
 
-def with_place(report: DataFrame, score: str, name: str = "place") -> DataFrame:
-    """Number the rows of a small report 1.. in score order (ties by smaller id)."""
-    return report.withColumn(name, F.row_number().over(Window.orderBy(F.desc(score), F.asc("id"))).cast("int"))
+def with_place(report: DataFrame, score: str, max_rows: int = ID_LIST_LIMIT) -> DataFrame:
+    """Add ``place``, which numbers the rows of a report 1.. in score order (ties by smaller id).
+
+    One task numbers a report of at most ``ID_LIST_LIMIT`` rows.  Longer ones are dealt out by
+    ranges of the score; each row's place is the rows in earlier ranges and its place in its own.
+    """
+    order = [F.desc(score), F.asc("id")]
+    if max_rows <= ID_LIST_LIMIT:
+        return report.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranged = report.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(
+        ranged.select("*", F.monotonically_increasing_id().alias("row_id"), F.spark_partition_id().alias("range"))
+    )
+    # One row for each partition.
+    ranges = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row_id"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("range", "first_row_id", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"))
+    place = F.col("rows_before") + F.col("row_id") - F.col("first_row_id") + 1
+    numbered = ranged.join(F.broadcast(ranges), "range").withColumn("place", place.cast("int"))
+    return numbered.drop("range", "row_id", "first_row_id", "rows_before")

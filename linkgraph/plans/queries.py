@@ -18,6 +18,7 @@ from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import scratch_path
 from linkgraph.sources.links import LINK_LINES_SCHEMA, quarantine_link_lines, scan_link_lines_strict
+from linkgraph.sources.tables import read_report_lines, score_and_title, write_report
 from linkgraph.sources.titles import load_title_index
 from linkgraph.streaming import links as link_streams
 from linkgraph.streaming import titles as title_streams
@@ -185,8 +186,10 @@ def in_links_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_links_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(place, line): the in-link report as its text file holds it."""
-    return analyses.in_links_report_lines(_graph(spark, data_dir), 100)
+    """(place, line): the in-link report, written as a text file and read back from it."""
+    path = scratch_path(spark, "in-links-report")
+    write_report(analyses.in_links_report(_graph(spark, data_dir), 100), "in_links", path)
+    return read_report_lines(spark, path).select("place", "line")
 
 
 # Rank
@@ -234,8 +237,17 @@ def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_report_10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, title, rank): the 100 highest-ranked pages after 10 rounds."""
-    return ranking.rank_report(_graph(spark, data_dir), 0.85, 10, 100)
+    """(id, title, rank): the 100 highest-ranked pages after 10 rounds, also written as a text file."""
+    report = ranking.rank_report(_graph(spark, data_dir), 0.85, 10, 100)
+    write_report(report, "rank", scratch_path(spark, "rank-report"))
+    return report
+
+
+def rank_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place, line, rank, title): the 2-round rank report, written as a text file and read back from it."""
+    path = scratch_path(spark, "rank-report")
+    write_report(ranking.rank_report(_graph(spark, data_dir), 0.85, 2, 100), "rank", path)
+    return read_report_lines(spark, path).select("place", "line", *score_and_title()).withColumnRenamed("score", "rank")
 
 
 def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +372,12 @@ def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_requests_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the report files written for all valid submitted runs."""
+    folder = scratch_path(spark, "requested-reports")
+    return run_requests.requested_report_files(_graph(spark, data_dir), _requests(spark, data_dir), folder)
+
+
 # Streams: the folder's tables read as streams of Parquet files.
 
 

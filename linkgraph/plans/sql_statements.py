@@ -242,3 +242,36 @@ VALIDATE_RUN_REQUESTS_SQL = """SELECT run_id, program,
     ELSE false
   END AS valid
 FROM run_requests"""
+
+
+def _topic_rounds(k: int) -> str:
+    """CTEs t0 .. tk: k damped rounds that start at the pages of a topic and teleport there."""
+    items = [
+        "topic AS (SELECT id FROM pages WHERE contains(title, '_(film)'))",
+        "t0 AS (SELECT id, CASE WHEN id IN (SELECT id FROM topic) THEN 1e0 / (SELECT count(*) FROM topic) "
+        "ELSE 0e0 END AS rank FROM pages)",
+    ]
+    for i in range(1, k + 1):
+        items.append(
+            f"i{i} AS (SELECT dst AS id, sum(weight * rank) AS inflow FROM m JOIN t{i - 1} ON src = t{i - 1}.id GROUP BY dst),\n"
+            f"t{i} AS (SELECT t0.id, 0.85e0 * coalesce(inflow, 0e0) + (1e0 - 0.85e0) * t0.rank AS rank "
+            f"FROM t0 LEFT JOIN i{i} USING (id))"
+        )
+    return ",\n".join(items)
+
+
+TOPIC_RANK_SQL = (
+    _with(_topic_rounds(2), "best AS (SELECT id, rank FROM t2 WHERE rank > 0 ORDER BY rank DESC, id LIMIT 100)")
+    + "SELECT id, title, rank FROM best JOIN pages USING (id) ORDER BY rank DESC, id"
+)
+
+REPORTS_OF_200_ROWS_SQL = (
+    _with(
+        rank_rounds(2),
+        "scores AS (SELECT 'in_links' AS program, dst AS id, CAST(count(*) AS DOUBLE) AS score FROM links GROUP BY dst "
+        "UNION ALL SELECT 'rank', id, rank FROM r2)",
+        "placed AS (SELECT *, CAST(row_number() OVER (PARTITION BY program ORDER BY score DESC, id) AS INTEGER) AS place "
+        "FROM scores)",
+    )
+    + "SELECT program, place, id, title, score FROM placed LEFT JOIN pages USING (id) WHERE place <= 200"
+)

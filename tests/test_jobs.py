@@ -60,3 +60,35 @@ def test_jobs_read_a_saved_title_index(spark, work_dir):
     assert _rows(from_index) == _rows(from_lines)
     rows = jobs.in_links_job(spark, g.link_lines, index, f"{work_dir}/in", 2).collect()
     assert [(r["id"], r["title"], r["in_links"]) for r in rows] == [(2, "B", 3), (1, "A", 2)]
+
+
+def test_reports_of_other_lengths_come_from_saved_results(spark, work_dir):
+    g = golden(spark, "multi")
+    for name, job in (("in", jobs.in_links_job), ("rank", jobs.rank_job)):
+        folder = f"{work_dir}/{name}"
+        job(spark, g.link_lines, g.title_lines, folder, n=2)
+        results = "in_links" if name == "in" else "ranks/round=2"
+        written = [r["file"] for r in spark.read.parquet(f"{folder}/{results}").select("_metadata.file_path").toDF("file").collect()]
+        longer = job(spark, g.link_lines, g.title_lines, folder, n=4)
+        fresh = job(spark, g.link_lines, g.title_lines, f"{folder}-fresh", n=4)
+        assert longer.collect() == fresh.collect()
+        assert written == [
+            r["file"] for r in spark.read.parquet(f"{folder}/{results}").select("_metadata.file_path").toDF("file").collect()
+        ]
+        for n in (2, 4):
+            lines = read_report(spark, f"{folder}/report/top_results={n}").collect()
+            assert [r["line"].split("\t")[1] for r in lines] == [r["title"] for r in fresh.collect()][:n]
+
+
+def test_topic_rank_without_topic_pages(spark, work_dir):
+    g = golden(spark, "multi")
+    assert jobs.topic_rank_job(spark, g.link_lines, g.title_lines, f"{work_dir}/none", "_(film)").collect() == []
+    found = jobs.topic_rank_job(spark, g.link_lines, g.title_lines, f"{work_dir}/a", "D", iterations=2).collect()
+    # D holds all rank, passes it to A, and A to B (two of three links) and C.
+    want = [("B", 0.85**2 * 2 / 3), ("C", 0.85**2 / 3), ("D", 0.15), ("A", 0.85 * 0.15)]
+    assert [r["title"] for r in found] == [title for title, _ in want]
+    assert [r["rank"] for r in found] == pytest.approx([rank for _, rank in want])
+    ranks = {r["id"]: r["rank"] for r in spark.read.parquet(f"{work_dir}/a/ranks").collect()}
+    assert len(ranks) == 5 and ranks[5] == 0
+    with pytest.raises(StateMismatch, match="topic"):
+        jobs.topic_rank_job(spark, g.link_lines, g.title_lines, f"{work_dir}/a", "A")

@@ -1,7 +1,8 @@
 """Serving submitted runs, checked against running each request on its own."""
 
 from linkgraph.plans import analyses, ranking
-from linkgraph.plans.requests import run_requested_reports, validate_run_requests
+from linkgraph.operators.topn import with_place
+from linkgraph.plans.requests import requested_report_files, run_requested_reports, validate_run_requests
 from tests.graphs import golden
 
 SCHEMA = (
@@ -61,3 +62,23 @@ def test_reports_equal_separate_runs(spark, work_dir):
     assert [r["value"] for r in text] == ["3\tB", "2\tA"]
     rejected = {r["run_id"]: r["error"] for r in spark.read.parquet(f"{work_dir}/rejected").collect()}
     assert set(rejected) == {4, 7, 8} and "damping_factor" in rejected[7]
+
+
+def test_report_files_are_read_back_in_order(spark, work_dir):
+    g = golden(spark, "multi")
+    requests = spark.createDataFrame(REQUESTS, SCHEMA)
+    lines = requested_report_files(g, requests, f"{work_dir}/files").collect()
+    report = run_requested_reports(g, requests).collect()
+    assert {(r["run_id"], r["place"]): (r["score"], r["title"]) for r in lines} == {
+        (r["run_id"], r["place"]): (r["score"], r["title"] or "") for r in report
+    }
+    assert all(r["line"].partition("\t")[2] == r["title"] for r in lines)
+    assert requested_report_files(g, requests.filter("run_id = 4"), f"{work_dir}/none").collect() == []
+
+
+def test_long_reports_are_numbered_in_parallel(spark):
+    scores = spark.range(5000).selectExpr("id", "CAST(pmod(id * 7919, 613) AS DOUBLE) AS score").repartition(7)
+    places = {r["id"]: r["place"] for r in with_place(scores, "score", 10**6).collect()}
+    want = sorted(range(5000), key=lambda i: (-(i * 7919 % 613), i))
+    assert [places[i] for i in want] == list(range(1, 5001))
+    assert with_place(scores.limit(0), "score", 10**6).count() == 0
