@@ -4,7 +4,8 @@ An item occurs in a document if a passage turns into the whole item by few chara
 By the q-gram lemma such a passage shares many character q-grams with the item, all on
 nearly the same diagonal (document position minus item position).  The search counts shared
 q-grams in overlapping bands of diagonals, keeps the bands that reach the count which the
-edit budget implies, and verifies those by a banded alignment.
+edit budget implies, and verifies those by a banded alignment.  Short items share too few
+q-grams for that and are searched as they are, at word borders.
 
 Documents are read once and never shuffled.  The benchmark's q-grams go to every task; a
 large benchmark is searched in parts of bounded size.
@@ -16,8 +17,10 @@ from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from linkgraph.llm import broadcast_object
 
 Q = 10
 EDIT_SHARE = 0.08
-MIN_CHARS = 30
+MIN_CHARS = 30  # of an item that may differ from its passage
 PART_CHARS = 20_000_000  # benchmark characters that one pass over the documents searches
 FILTER_BITS = 22
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -75,8 +78,17 @@ def fewest_edits(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tup
     return int(row[best]), low + len(item) + best
 
 
+def as_text(found: np.ndarray) -> str:
+    return found.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 class BenchmarkIndex(NamedTuple):
-    """Items, their edit budgets, and their q-grams sorted by hash."""
+    """Items, their edit budgets, and their q-grams sorted by hash.
+
+    A q-gram that an item repeats is kept once, at its first place.  ``needed`` is how many of an
+    item's q-grams a passage within the budget has; an item that repeats itself a lot gets a
+    smaller budget, so that this number means something.  ``short`` finds items that have no budget.
+    """
 
     ids: list[int]
     items: list[np.ndarray]
@@ -85,24 +97,50 @@ class BenchmarkIndex(NamedTuple):
     owners: np.ndarray
     places: np.ndarray
     filter: np.ndarray
+    needed: np.ndarray
+    short: ahocorasick.Automaton | None
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_share: float) -> BenchmarkIndex:
         items = [codes(text) for _, text in rows]
         lengths = np.array([len(item) for item in items], "i8")
-        budgets = np.minimum((edit_share * lengths).astype("i8"), (lengths - Q) // Q)
-        grams = [gram_hashes(item) for item in items]
-        sizes = [len(g) for g in grams]
+        whole = lengths >= MIN_CHARS
+        kept = [np.unique(gram_hashes(item if long else item[:0]), return_index=True) for item, long in zip(items, whole)]
+        grams, first_places = [g for g, _ in kept], [places for _, places in kept]
+        sizes = np.array([len(g) for g in grams], "i8")
+        repeated = np.minimum(np.maximum(lengths - Q + 1, 0) - sizes, sizes // 2)
+        budgets = np.maximum(np.minimum((edit_share * lengths).astype("i8"), (sizes - 1 - repeated) // Q), 0)
+        short = ahocorasick.Automaton()
+        for number in np.flatnonzero(~whole).tolist():
+            text = as_text(items[number])
+            short.add_word(text, (len(text), [*short.get(text, (0, []))[1], number]))
+        short.make_automaton()
         hashes = np.concatenate([*grams, np.empty(0, "u8")])
         owners = np.repeat(np.arange(len(items)), sizes)
-        places = np.concatenate([*map(np.arange, sizes), np.empty(0, "i8")]).astype("i8")
+        places = np.concatenate([*first_places, np.empty(0, "i8")]).astype("i8")
         order = np.argsort(hashes, kind="stable")
         known = np.zeros(1 << FILTER_BITS, bool)
         known[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return cls([i for i, _ in rows], items, budgets, hashes[order], owners[order], places[order], known)
+        ids, needed = [i for i, _ in rows], sizes - budgets * Q
+        hashes, owners, places = hashes[order], owners[order], places[order]
+        return cls(ids, items, budgets, hashes, owners, places, known, needed, short if len(short) else None)
 
     def search(self, text: np.ndarray) -> dict[int, tuple[int, int]]:
         """Items that occur in a text: item number to its fewest edits and the passage's end."""
+        return self._search_short(as_text(text)) | self._search_long(text)
+
+    def _search_short(self, text: str) -> dict[int, tuple[int, int]]:
+        """Items without a budget, where no word of theirs goes on before or after them."""
+        found: dict[int, tuple[int, int]] = {}
+        for last, (size, numbers) in self.short.iter(text) if self.short else ():
+            start, end = last - size + 1, last + 1
+            if text[max(start - 1, 0) : start + 1].isalnum() and start or text[last : end + 1].isalnum() and end < len(text):
+                continue
+            for number in numbers:
+                found.setdefault(number, (0, end))
+        return found
+
+    def _search_long(self, text: np.ndarray) -> dict[int, tuple[int, int]]:
         grams = gram_hashes(text)
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(self.hashes, grams[at])
@@ -117,11 +155,13 @@ class BenchmarkIndex(NamedTuple):
         # steps wide and starting every step, holds them all.
         band = (np.repeat(at, n) - self.places[entry]) // step
         keys = np.concatenate([item * (1 << 40) + band, item * (1 << 40) + band - 1]) + (1 << 39)
-        keys, counts = np.unique(keys, return_counts=True)
+        keys, own = np.unique(keys, return_inverse=True)
+        # A text may repeat a q-gram within a band; it counts once.
+        width = int(self.places.max()) + 1
+        shared = np.unique(own * width + np.tile(self.places[entry], 2))
+        counts = np.bincount(shared // width, minlength=len(keys))
         item, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
-        lengths = np.array([len(self.items[i]) for i in item])
-        budget = self.budgets[item]
-        enough = counts >= lengths - Q + 1 - budget * Q
+        budget, enough = self.budgets[item], counts >= self.needed[item]
         found: dict[int, tuple[int, int]] = {}
         for i, b, k in zip(item[enough].tolist(), band[enough].tolist(), budget[enough].tolist()):
             if found.get(i, (1,))[0] == 0:
@@ -133,14 +173,27 @@ class BenchmarkIndex(NamedTuple):
         return found
 
 
+def _indexes(benchmark: DataFrame, edit_share: float) -> Iterator[Broadcast]:
+    """The benchmark in parts of bounded size, of which the driver holds one at a time."""
+    part, held = [], 0
+    items = benchmark.filter(r"text RLIKE '\\S'").select(F.col("item_id").cast("long"), "text")
+    for item_id, text in items.toLocalIterator():
+        part.append((item_id, text))
+        held += len(text)
+        if held > PART_CHARS:
+            yield broadcast_object(benchmark.sparkSession.sparkContext, BenchmarkIndex.build(part, edit_share))
+            part, held = [], 0
+    yield broadcast_object(benchmark.sparkSession.sparkContext, BenchmarkIndex.build(part, edit_share))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Every benchmark item that occurs in a document: doc_id, item_id, edits, end.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  At most ``edit_share`` of
     an item's characters may differ; letter case and the kind of white space do not count.
-    ``end`` is where the closest passage ends.  Items shorter than 30 characters are left
-    out, since they occur by chance; null and empty texts hold no item.  Repeated rows give
-    repeated results.
+    ``end`` is where the closest passage ends.  Items shorter than 30 characters must occur
+    unchanged, as whole words.  Null, empty and blank items occur nowhere, and null and empty
+    texts hold no item.  Repeated rows give repeated results.
     """
 
     def searcher(shared):
@@ -158,25 +211,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
 
         return search
 
-    spark, parts, part, held = docs.sparkSession, [], [], 0
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.filter(F.length("text") >= MIN_CHARS).select(F.col("item_id").cast("long"), "text")
-    for item_id, text in items.toLocalIterator():
-        part.append((item_id, text))
-        held += len(text)
-        if held > PART_CHARS:
-            parts, part, held = [*parts, part], [], 0
-    found = []
-    for rows in [*parts, part]:
-        shared = broadcast_object(spark.sparkContext, BenchmarkIndex.build(rows, edit_share))
-        found.append(texts.mapInArrow(searcher(shared), "doc_id long, item_id long, edits long, end long"))
-    return reduce(DataFrame.union, found)
-
-
-def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item occurs, with their columns unchanged."""
-    leaks = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leaked")), "left_anti")
+    schema = "doc_id long, item_id long, edits long, end long"
+    return reduce(
+        DataFrame.union, [texts.mapInArrow(searcher(shared), schema) for shared in _indexes(benchmark, edit_share)]
+    )
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+    """The rows in whose text no benchmark item occurs, with their columns unchanged.
+
+    Each row is judged by its own text, whatever its id; rows without a text stay.
+    """
+
+    def clean(shared):
+        @F.arrow_udf("boolean")
+        def is_clean(texts: pa.Array) -> pa.Array:
+            return pa.array([not shared.value.search(codes(text.as_py())) for text in texts], pa.bool_())
+
+        return is_clean
+
+    for shared in _indexes(benchmark, edit_share):
+        docs = docs.filter(clean(shared)(docs["text"]))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
