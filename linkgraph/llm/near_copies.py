@@ -291,12 +291,14 @@ def _compared(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFr
         return pd.Series([linked(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")) for a, b in both], dtype=bool)
 
     pairs = materialize(pairs)
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    keys = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     chosen = described.join(keys, "key").groupBy("key").agg(F.min("row").alias("row"))
     chosen = materialize(chosen.select("row").distinct())
     small = 64 * chosen.count() < BROADCAST_LIMIT_BYTES
     texts = docs.select("row", "text").join(F.broadcast(chosen) if small else chosen, "row", "left_semi")
-    sets = materialize(texts.mapInArrow(read, "key long, grams binary").dropDuplicates(["key"]))
+    sets = materialize(texts.mapInArrow(read, "key long, grams binary"))
+    if sets.count() > keys.count():  # rows that agree in id and text
+        sets = materialize(sets.dropDuplicates(["key"]))
     one = sets.select(F.col("key").alias("a"), F.col("grams").alias("grams_a"))
     two = sets.select(F.col("key").alias("b"), F.col("grams").alias("grams_b"))
     return pairs.join(one, "a").join(two, "b").filter(similar("grams_a", "grams_b")).select("a", "b")
@@ -306,7 +308,7 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int,
     """Pairs within a list that ``groups`` does not connect yet, unless sketches prove them apart.
 
     ``groups`` has node and component.  Near copies share many lists, most of them with the same
-    hub, so all lists of one hub are taken together and a pair is met once.  Sets outside the
+    hub, so all lists of one hub are taken together and a pair that shares any is met once.  Sets outside the
     hub's group are called free; every pair in question has a free set, so only those meet the
     whole list.  With ``nearest``, each free set gives only the pair with the most similar sketch:
     no more pairs than sets, which connect most of a large group.
@@ -318,6 +320,7 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int,
         hub, first, second, asks, free, keys, sizes, owners = (table.column(c).to_numpy() for c in names)
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u8").reshape(len(keys), -1)
         new = (hub[1:] != hub[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+        grams = [frozenset(found) for found in table.column("grams").to_pylist()]
         starts, found = [0, *(np.flatnonzero(new) + 1).tolist(), len(keys)], []
         for start, end in zip(starts, starts[1:]):
             rows = np.arange(start, end)
@@ -328,6 +331,8 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int,
                 other = other[5 * np.minimum(sizes[other], sizes[i]) >= 4 * np.maximum(sizes[other], sizes[i])]
                 apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype="i8")
                 near = 9 * apart <= sizes[other] + sizes[i]
+                if near.any():
+                    near[near] = [not grams[i].isdisjoint(grams[j]) for j in other[near].tolist()]
                 other, apart = other[near], apart[near]
                 if len(other):
                     other = other[[apart.argmin()]] if nearest else other
@@ -338,9 +343,9 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int,
     groups = F.broadcast(groups) if 64 * groups.count() < BROADCAST_LIMIT_BYTES else groups
     own = groups.select(F.col("node").alias("key"), F.col("component").alias("own"))
     hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
-    members = lists.filter("key <> hub").select("hub", "key", "size").distinct()
+    members = lists.filter("key <> hub").groupBy("hub", "key", "size").agg(F.collect_set("gram").alias("grams"))
     marked = members.join(own, "key", "left").join(hubs, "hub", "left")
-    marked = marked.select("hub", "key", "size", F.coalesce("own", "key").alias("component"), F.coalesce("home", "hub").alias("home"))
+    marked = marked.select("hub", "key", "size", "grams", F.coalesce("own", "key").alias("component"), F.coalesce("home", "hub").alias("home"))
     marked = marked.withColumn("free", F.col("component") != F.col("home")).drop("home")
     open_lists = marked.groupBy("hub").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
@@ -360,7 +365,7 @@ def _left_over(lists: DataFrame, groups: DataFrame, sets: DataFrame, tasks: int,
     listed = F.transform(every("free_blocks"), lambda other: place(block, other, False))
     asking = F.transform(every("blocks"), lambda other: place(other, free_block, True))
     places = F.when(F.col("free"), F.concat(listed, asking)).otherwise(listed)
-    members = members.select("hub", "key", "size", "component", "free", F.inline(places))
+    members = members.select("hub", "key", "size", "grams", "component", "free", F.inline(places))
     members = members.join(sets.select("key", "sketch"), "key")
     task = F.pmod(F.xxhash64("hub", "first", "second"), F.lit(tasks)).alias("task")
     return members.groupBy(task).applyInArrow(compare, "a long, b long").distinct()
@@ -382,8 +387,10 @@ def _grouped(documents: DataFrame) -> DataFrame:
     pairs = pairs.select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     links = _compared(_unless_apart(pairs, known), docs, described).union(_small_links(described, boundary))
     groups = materialize(components(links))
+    compared = pairs.limit(0)
     for nearest in (True, False):
-        more = _compared(_left_over(lists, groups, known, buckets, nearest), docs, described)
+        pairs = materialize(_left_over(lists, groups, known, buckets, nearest).join(compared, ["a", "b"], "left_anti"))
+        more, compared = _compared(pairs, docs, described), pairs
         groups = materialize(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
     grouped = described.join(groups, described.key == groups.node, "left")
