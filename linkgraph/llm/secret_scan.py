@@ -2,8 +2,8 @@
 
 Known formats are found by pattern.  Other long tokens are judged by two character Markov
 models, one of random strings and one of ordinary identifiers, compared by log-likelihood
-ratio.  The models learn from the texts themselves: values of known formats are the samples
-of random strings, long tokens outside them the samples of ordinary ones.
+ratio.  They learn from labelled samples: the caller's, or ones made here from hashes (random)
+and from common words joined the way identifiers are (ordinary).
 
 Everything runs as DataFrame expressions; only the models, whose size the alphabet bounds,
 reach every task.
@@ -16,6 +16,25 @@ from pyspark.sql import functions as F
 
 from linkgraph.session import materialize
 
+# Common words of English, German, French and Spanish, of which identifiers are made.
+WORDS = """
+about access account action active address after answer before between build cache change client code
+common config content count create current data date default delete description document email error
+event export field file filter first format function group handler image index information input
+international item language last length level library list local management manager message method
+model module name number object option order other output page parameter password path people position
+process product project public quality question random record report request response result return
+school search section server service session should source start state status string system table
+target text their thing time title token type update user value version which window work world
+aber arbeit auch aus bei beschreibung datei durch ein eine einheit entwicklung gesellschaft haben heute
+kein kunden leben mehr moeglichkeit nicht oder schule sprache ueber und verbindung verwaltung wissenschaft zeit zwischen
+avec aussi autre beaucoup chose dans elle entre faire gouvernement jour leur mais monde nous nouveau pour
+quelque question sans sont tout travail une vous
+ahora ayuntamiento como cuando desde donde entre esta gobierno hacer mientras mundo nosotros nuestro para porque
+pueblo que siempre tiempo todos trabajo una vida
+""".split()
+SAMPLES = 20_000
+
 ASSIGNMENT = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -67,11 +86,41 @@ def _outside(tokens: Column, spans: Column) -> Column:
 
 
 def _pair(token: Column, at: Column) -> Column:
-    """A number for two characters of an ASCII token from position ``at``, 1-based; case does not count."""
-    token = F.lower(token)
+    """A number for two characters of an ASCII token from position ``at``, 1-based."""
     return F.ascii(token.substr(at, F.lit(1))) * 128 + F.ascii(token.substr(at + 1, F.lit(1)))
 
 
+def labelled_samples(spark: SparkSession, count: int = SAMPLES) -> DataFrame:
+    """``count`` random strings and as many ordinary identifiers: (token, is_random).
+
+    Random ones are hashes in base 64, some in one case.  Ordinary ones are two to five words in
+    the usual styles, long numbers, and rules drawn with one sign.  Every run makes the same ones.
+    """
+    rows = spark.range(count)
+    draw = lambda *keys: F.shiftrightunsigned(F.xxhash64("id", *map(F.lit, keys)), 1)
+    signs = F.substring(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), 1, 42)
+    case = F.col("id") % 4
+    signs = F.when(case == 0, F.lower(signs)).when(case == 1, F.upper(signs)).otherwise(signs)
+
+    words = F.array(*map(F.lit, WORDS))
+    number = (draw("number") % 10_000).cast("string")
+    chosen = [F.get(words, (draw("word", i) % len(WORDS)).cast("int")) for i in range(5)]
+    chosen = F.slice(F.array(*chosen), 1, (draw("words") % 4 + 2).cast("int"))
+    chosen = F.when(draw("numbered") % 4 == 0, F.concat(chosen, F.array(number))).otherwise(chosen)
+    style = draw("style") % 12
+    plain = (
+        F.when(style < 4, F.array_join(chosen, "")).when(style < 6, F.array_join(chosen, "_"))
+        .when(style == 6, F.array_join(chosen, "-")).when(style == 7, F.array_join(chosen, "/"))
+        .when(style == 8, F.upper(F.array_join(chosen, "_")))
+        .when(style == 9, F.array_join(F.transform(chosen, F.initcap), ""))
+        .when(style == 10, F.concat(draw("long").cast("string"), number))
+        .otherwise(F.repeat(F.get(F.array(*map(F.lit, "=-_+/")), (draw("sign") % 5).cast("int")), F.lit(30)))
+    )
+    return rows.select(signs.alias("token"), F.lit(True).alias("is_random")).union(
+        rows.select(plain.alias("token"), F.lit(False).alias("is_random"))
+    )
+
+
 def likelihood_ratios(samples: DataFrame) -> DataFrame:
     """Train both models from rows (token, is_random).
 
@@ -94,19 +143,20 @@ def likelihood_ratios(samples: DataFrame) -> DataFrame:
     return rows.agg(F.transform(F.sort_array(F.collect_list("row")), lambda r: r["ratio"]).alias("ratios"))
 
 
-def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", samples: DataFrame | None = None) -> DataFrame:
     """Replace the text by ``spans``: every secret as (start, kind, end, value), by start.
 
     ``kind`` is a position in ``KINDS``; positions count code points, the end exclusive.
-    Null and empty texts have no spans.  Other columns stay as they are.
+    Null and empty texts have no spans.  Other columns stay as they are, whatever their names,
+    but for one called ``spans``.  ``samples`` (token, is_random) train the models;
+    ``labelled_samples`` does by default.
     """
     others = [c for c in docs.columns if c not in (text, "spans")]
     whole = F.coalesce(F.col(text), F.lit(""))
-    scanned = docs.select(*others, known_secrets(whole).alias("known"), _spans(whole, LONG_TOKEN, 3).alias("long"))
-    scanned = materialize(scanned.select(*others, "known", _outside(F.col("long"), F.col("known")).alias("long")))
-    samples = scanned.select(F.explode(F.concat("known", "long")).alias("span"))
-    samples = samples.select(F.col("span.value").alias("token"), (F.col("span.kind") != 3).alias("is_random"))
-    ratios = materialize(likelihood_ratios(samples)).scalar()
+    row = F.struct(*[F.col(c) for c in others], F.lit(0).alias("")).alias("row")
+    scanned = docs.select(row, known_secrets(whole).alias("known"), _spans(whole, LONG_TOKEN, 3).alias("long"))
+    scanned = scanned.select("row", "known", _outside(F.col("long"), F.col("known")).alias("long"))
+    ratios = materialize(likelihood_ratios(samples or labelled_samples(docs.sparkSession))).scalar()
 
     def looks_random(span: Column) -> Column:
         places = F.sequence(F.lit(1), F.length(span["value"]) - 1)
@@ -115,7 +165,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     judged = scanned.withColumn("ratios", F.when(F.size("long") > 0, ratios))
     found = F.concat("known", F.filter("long", looks_random))
-    return judged.select(*others, F.sort_array(found).alias("spans"))
+    judged = judged.select("row", F.sort_array(found).alias("spans"))
+    return judged.select(*[F.col("row")[c].alias(c) for c in others], "spans")
 
 
 def listed(spans: Column) -> Column:
