@@ -46,11 +46,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     start = "WARC/1.0\r\n"
     lines = spark.read.option("lineSep", END + start).text(path)
     name = F.regexp_replace(F.col("_metadata.file_name"), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
-    body = F.regexp_replace("value", f"^{start}|{END}$", "")
+    body = F.regexp_replace("value", f"^{start}", "")
     records = lines.select(name.alias("archive"), F.monotonically_increasing_id().alias("place"), body.alias("body"))
+    # Only an archive's last record still has its end mark; a text may end in the same signs.
+    header = F.substring_index("body", END, 1)
+    declared = F.regexp_extract(header, r"Content-Length: (\d{1,18})", 1).try_cast("long")
+    marked = F.octet_length("body") - F.octet_length(header) - 2 * len(END) == declared
+    unmarked = F.substring("body", F.lit(1), F.length("body") - len(END))
+    records = records.withColumn("body", F.when(marked, unmarked).otherwise(F.col("body")))
     records = records.select(
         "archive", "place", (F.octet_length("body") + len(start)).cast("long").alias("length"),
-        F.regexp_extract("body", r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("record_id"),
+        F.regexp_extract(header, r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("record_id"),
         F.sha2("body", 256).alias("sha256"),
     )
     before = Window.partitionBy("archive").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,8 +92,10 @@ def _differing(one: DataFrame, two: DataFrame, keys: list[str], value: str) -> D
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs from its original, both as ``read_warc`` lists them.
 
-    Returns archive, offset, record_id, and state: changed, missing (not in the replica at
-    this offset) or added.  Equal archives give no rows.
+    Returns archive, offset, record_id, and state: changed, missing or added.  The offset is
+    that in the original, for added records that in the replica.  Records are matched by id, so
+    those that only moved, as all do behind one of another length, aren't reported.  Records
+    that share an id are matched by content first, then in order.  Equal archives give no rows.
     """
     original, replica = materialize(original), materialize(replica)
     one, two = hash_tree(original), hash_tree(replica)
@@ -101,10 +109,18 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         branches = materialize(branches)
     leaf = F.floor(F.col("offset") / LEAF_BYTES).alias("parent")
     sides = [r.select("*", leaf).join(branches, ["archive", "parent"], "left_semi") for r in (original, replica)]
-    sides = [
-        r.select("archive", "offset", F.struct("length", "sha256").alias(f"found{i}"), F.col("record_id").alias(f"id{i}"))
-        for i, r in enumerate(sides)
-    ]
-    both = sides[0].join(sides[1], ["archive", "offset"], "full").filter(~F.col("found0").eqNullSafe(F.col("found1")))
-    state = F.when(F.col("found1").isNull(), "missing").when(F.col("found0").isNull(), "added").otherwise("changed")
-    return both.select("archive", "offset", F.coalesce("id0", "id1").alias("record_id"), state.alias("state"))
+    sides = [side.select("archive", "record_id", "sha256", "offset", F.lit(i).alias("side")) for i, side in enumerate(sides)]
+    records = sides[0].union(sides[1])
+    # A record and its intact copy get the same number; what remains has no equal on the other side.
+    alike = Window.partitionBy("archive", "record_id", "sha256", "side").orderBy("offset")
+    records = records.withColumn("copy", F.row_number().over(alike))
+    left = records.groupBy("archive", "record_id", "sha256", "copy").agg(
+        F.count("*").alias("sides"), F.min("side").alias("side"), F.min("offset").alias("offset")
+    ).filter("sides = 1")
+    named = Window.partitionBy("archive", "record_id", "side").orderBy("offset")
+    left = left.withColumn("place", F.row_number().over(named))
+    found = left.groupBy("archive", "record_id", "place").agg(
+        F.min_by("offset", "side").alias("offset"), F.min("side").alias("first"), F.max("side").alias("last")
+    )
+    state = F.when(F.col("last") == 0, "missing").when(F.col("first") == 1, "added").otherwise("changed")
+    return found.select("archive", "offset", "record_id", state.alias("state"))
