@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators import degrees
+from linkgraph.operators.hubs import hubs_and_authorities
 from linkgraph.operators.rank import initial_ranks as _initial_ranks
-from linkgraph.operators.topn import with_place
-from linkgraph.plans import analyses, jobs, ranking, shape
+from linkgraph.operators.topn import titled_top_n, with_place
+from linkgraph.plans import analyses, jobs, lookups, ranking, shape
 from linkgraph.plans import requests as run_requests
 from linkgraph.plans.graph import LinkGraph
-from linkgraph.session import scratch_path
+from linkgraph.session import materialize, scratch_path
 from linkgraph.sources.links import LINK_LINES_SCHEMA, quarantine_link_lines, scan_link_lines_strict
 from linkgraph.sources.tables import read_report_lines, score_and_title, write_report
 from linkgraph.sources.titles import load_title_index
@@ -275,6 +276,11 @@ def dangling_rank_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.dangling_rank_top(_graph(spark, data_dir), 0.85, 2, 100)
 
 
+def rank_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, src, src_title, passed, share): the ten pages that pass each of the 100 leaders the most rank."""
+    return ranking.explained_ranks(_graph(spark, data_dir), 0.85, 2, 100, 10)
+
+
 # Estimates
 
 
@@ -340,6 +346,35 @@ def reports_from_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, authority, hub) of every page after 10 rounds; the 100 best of each are written as text files."""
+    g = _graph(spark, data_dir)
+    scores = materialize(hubs_and_authorities(g.known_edges(), g.page_ids(), g.num_pages, 10))
+    folder = scratch_path(spark, "hubs-and-authorities")
+    for score in ("authority", "hub"):
+        write_report(titled_top_n(scores, score, 100, g.titles), score, f"{folder}/{score}")
+    return g.titles.join(scores, "id").select("id", "title", "authority", "hub")
+
+
+# Indexes to look things up in
+
+
+def what_links_here_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, title, src, src_title, links): which pages link to each page, from the saved index."""
+    g = _graph(spark, data_dir)
+    path = scratch_path(spark, "backlinks")
+    lookups.save_backlinks(g.edges, g.titles, path)
+    return lookups.read_backlinks(spark, path)
+
+
+def title_search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, id, rank): the pages whose titles hold each word, best rank first, from the saved index."""
+    g = _graph(spark, data_dir)
+    path = scratch_path(spark, "title-words")
+    lookups.save_title_words(g.titles, ranking.rank_vector(g, 0.85, 2), path)
+    return lookups.read_title_words(spark, path)
+
+
 # Shape of the graph
 
 
@@ -348,6 +383,11 @@ def clicks_from_main_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape.clicks_from_page(_graph(spark, data_dir), 1)
 
 
+def clicks_between_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(clicks, share_est, reachable_est): how many pairs of pages lie within 1 to 10 clicks, or have any way."""
+    return shape.clicks_between_pages(_graph(spark, data_dir), 10)
+
+
 def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, region): the core of pages that reach each other, and how every other page relates to it."""
     return shape.bow_tie_regions(_graph(spark, data_dir))

@@ -15,7 +15,7 @@ from linkgraph.operators.rank import (
     iterate_ranks,
     rank_inflow,
 )
-from linkgraph.operators.topn import titled_top_n, top_n, with_titles
+from linkgraph.operators.topn import check_top_results, titled_top_n, top_n, with_titles
 from linkgraph.plans.graph import LinkGraph
 from linkgraph.session import materialize
 
@@ -211,3 +211,37 @@ def approx_rank_top(graph: LinkGraph, damping: float = 0.85, iterations: int = 2
     """
     ranks = rank_vector(graph, damping, iterations)
     return titled_top_n(ranks, "rank", n, graph.titles).select("id", "title", F.col("rank").alias("rank_est"))
+
+
+def explained_ranks(
+    graph: LinkGraph, damping: float = 0.85, iterations: int = 2, n: int = 100, sources: int = 10
+) -> DataFrame:
+    """(id, src, src_title, passed, share): the pages that pass the n highest-ranked pages the most rank.
+
+    ``passed`` is what all links from ``src`` to ``id`` carry in the last round, ``share`` its part
+    of the page's rank.  Each page has at most ``sources`` rows, equal ones by smaller ``src``.
+    """
+    check_top_results(n)
+    rounds = {}
+
+    def save(k: int, vector: DataFrame) -> DataFrame:
+        rounds[k] = materialize(vector)
+        return rounds[k]
+
+    try:
+        table = graph.transitions.table()
+        ranks = iterate_ranks(graph.transitions, graph.page_ids(), graph.num_pages, [damping], iterations, save_round=save)
+        leaders = materialize(top_n(ranks.select(F.col("id").alias("dst"), F.col("rank_0").alias("rank")), "rank", n, "dst"))
+        links = table.join(F.broadcast(leaders), "dst").groupBy("dst", "src", "rank", "out_degree")
+        links = materialize(links.agg(F.count("*").alias("links")))
+    finally:
+        graph.release()
+    before = dense_vector(rounds.get(iterations - 1), graph.page_ids(), graph.num_pages, 1)
+    links = links.join(before.select(F.col("id").alias("src"), "rank_0"), "src")
+    passed = F.lit(float(damping)) * F.col("links") * F.col("rank_0") / F.col("out_degree")
+    links = links.select("dst", "src", passed.alias("passed"), (passed / F.col("rank")).alias("share"))
+    # Sums of the same parts in another order differ in their last digits; they count as equal.
+    best = Window.partitionBy("dst").orderBy(F.desc(F.round(F.log("passed"), 10)), "src")
+    links = links.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= sources)
+    named = with_titles(links.withColumnRenamed("src", "id"), graph.titles, n * sources)
+    return named.select(F.col("dst").alias("id"), F.col("id").alias("src"), F.col("title").alias("src_title"), "passed", "share")

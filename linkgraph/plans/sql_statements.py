@@ -275,3 +275,51 @@ REPORTS_OF_200_ROWS_SQL = (
     )
     + "SELECT program, place, id, title, score FROM placed LEFT JOIN pages USING (id) WHERE place <= 200"
 )
+
+WHAT_LINKS_HERE_SQL = (
+    _with("pairs AS (SELECT dst AS id, src, count(*) AS links FROM links GROUP BY dst, src)")
+    + "SELECT id, p.title, src, s.title AS src_title, links FROM pairs LEFT JOIN pages p USING (id) "
+    "LEFT JOIN pages s ON s.id = src"
+)
+
+TITLE_SEARCH_INDEX_SQL = (
+    _with(
+        rank_rounds(2),
+        "words AS (SELECT id, unnest(list_distinct(regexp_extract_all("
+        r"nfc_normalize(lower(title)), '[\p{L}\p{M}\p{N}]+'))) AS word FROM pages)",
+    )
+    + "SELECT word, id, rank FROM words JOIN r2 USING (id)"
+)
+
+RANK_EXPLAINED_SQL = (
+    _with(
+        rank_rounds(2),
+        "best AS (SELECT id, rank FROM r2 ORDER BY rank DESC, id LIMIT 100)",
+        "passing AS (SELECT best.id, src, 0.85e0 * count(*) * any_value(r1.rank) / any_value(out_degree) AS passed, "
+        "any_value(best.rank) AS rank FROM m JOIN best ON dst = best.id JOIN r1 ON src = r1.id GROUP BY best.id, src)",
+        "placed AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(ln(passed), 10) DESC, src) AS place "
+        "FROM passing)",
+    )
+    + "SELECT placed.id, src, title AS src_title, passed, passed / rank AS share FROM placed "
+    "JOIN pages ON pages.id = src WHERE place <= 10"
+)
+
+
+def _hub_rounds(k: int) -> str:
+    """CTEs h0, a1, h1 .. ak, hk: k rounds of hub and authority scores, each divided by its largest."""
+    items = ["pairs AS MATERIALIZED (SELECT src, dst, count(*) AS links FROM known GROUP BY src, dst)",
+             "h0 AS (SELECT id, 1e0 AS score FROM pages)"]
+    for i in range(1, k + 1):
+        for new, old, giver, taker in ((f"a{i}", f"h{i - 1}", "src", "dst"), (f"h{i}", f"a{i}", "dst", "src")):
+            items.append(
+                f"{new} AS MATERIALIZED (SELECT id, s / max(s) OVER () AS score FROM (SELECT {taker} AS id, "
+                f"sum(links * score) AS s FROM pairs JOIN {old} ON {giver} = {old}.id GROUP BY {taker}))"
+            )
+    return ",\n".join(items)
+
+
+HUBS_AND_AUTHORITIES_SQL = (
+    _with(_hub_rounds(10))
+    + "SELECT id, title, coalesce(a10.score, 0e0) AS authority, coalesce(h10.score, 0e0) AS hub "
+    "FROM pages LEFT JOIN a10 USING (id) LEFT JOIN h10 USING (id)"
+)
