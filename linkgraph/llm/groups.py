@@ -29,16 +29,16 @@ def group_ids() -> Iterator[int]:
     return count(TaskContext.get().partitionId() << 32)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, byte by byte of all numbers."""
+def pack(numbers: np.ndarray, kind: str = "<i4") -> bytes:
+    """Compress whole numbers, 32-bit ones by default, byte by byte of all numbers."""
     import zstandard
 
-    planes = np.ascontiguousarray(numbers.astype("<i4").view("u1").reshape(-1, 4).T)
+    planes = np.ascontiguousarray(numbers.astype(kind).view("u1").reshape(-1, np.dtype(kind).itemsize).T)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes, kind: str = "<i4") -> np.ndarray:
     import zstandard
 
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "u1").reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -7,7 +7,9 @@ pairs are ranked in turn and take the place of the words they start at, and pair
 pairs are phrases of three words; two more such steps give those of four and five.  A phrase is
 frequent only if both its parts are, so no other phrase needs to be counted.
 
-Documents are counted in groups (see ``groups``), each of which knows only its own words.
+Documents are counted in groups (see ``groups``), each of which knows only its own words.  A group
+sends its distinct pairs in compressed pieces, one for each range of their hashes, and gets back
+which of them are frequent.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkgraph.llm.groups import group_ids, pack, saved, unpack
+from linkgraph.session import shuffle_partitions
 
 LONGEST = 5
 LEAST = 100  # occurrences of a phrase
@@ -30,7 +33,8 @@ GROUP_WORDS = 4_000_000
 TILE_BITS = 11  # a tile has 2,048 ids on each side
 NO_BREAK = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
 WORDS = "group long, items binary, place int, lang string, phrase string, n long"
-PAIRS = "group long, items binary, place int, first long, second long, n long"
+PAIRS = "group long, items binary, bucket int, start int, first binary, second binary, n binary"
+COUNTED = "home long, place binary, phrase binary, total binary, id long, first long, second long, n long"
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -107,52 +111,105 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(read, WORDS)
 
 
-def _pairs(parts: DataFrame, found: DataFrame) -> DataFrame:
+def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """A column of numbers, or of packed ones."""
+    if not pa.types.is_binary(column.type):
+        return column.to_numpy()
+    return np.concatenate([np.empty(0, kind), *(unpack(data, kind) for data in column.to_pylist())])
+
+
+def _pairs(parts: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
     """Put frequent phrases in the place of their parts and count neighbouring ones in each group.
 
-    ``found`` has home (the group), place, id and n of the frequent phrases.  In each group they
-    are ranked by frequency.
+    ``found`` has home (the group), place, phrase (its id) and total of the frequent phrases.  In
+    each group they are ranked by frequency.  New pairs are placed by bucket, a range of hashes.
     """
     names = [part.split()[0] for part in PAIRS.split(", ")]
-    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
     def pair(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows or not answers.num_rows:
             return pa.Table.from_batches([_rows(names, kinds, 0, {})])
         group, items = texts.column("group")[0].as_py(), unpack(texts.column("items")[0].as_py())
-        places, ids = answers.column("place").to_numpy(), answers.column("id").to_numpy()
-        order = np.lexsort((ids, -answers.column("n").to_numpy()))
+        places, ids = _numbers(answers.column("place"), "<i4"), _numbers(answers.column("phrase"), "<i8")
+        order = np.lexsort((ids, -_numbers(answers.column("total"), "<i8")))
         ids, ranks = ids[order], np.full(max(items.max(), places.max()) + 2, -1, "i8")
         ranks[places[order]] = np.arange(len(ids))
         items = ranks[items]  # the last rank is -1, as is the place of a break
         starts = np.flatnonzero((items[:-1] >= 0) & (items[1:] >= 0))
         first, second, times, place = count_pairs(items[starts], items[starts + 1])
+        first, second = ids[first], ids[second]
+        mixed = (first.astype("u8") * np.uint64(0x9E3779B97F4A7C15) + second.astype("u8")) * np.uint64(0xC2B2AE3D27D4EB4F)
+        bucket = ((mixed >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        order = np.lexsort((second, first, bucket))
+        moved = np.empty(len(order), "i4")
+        moved[order] = np.arange(len(order))
         following = np.full(len(items), -1, "i4")
-        following[starts] = place
-        columns = {"group": np.full(len(times), group), "place": np.arange(len(times), dtype="i4")}
-        columns |= {"first": ids[first], "second": ids[second], "n": times}
+        following[starts] = moved[place]
+        filled, begin = np.unique(bucket[order], return_index=True)
+        cuts = list(zip(begin, [*begin[1:], len(order)]))
+        first, second, times = first[order], second[order], times[order]
+        columns = {"group": np.full(len(filled), group), "bucket": filled.astype("i4"), "start": begin.astype("i4")}
+        columns["first"] = [pack(np.diff(first[i:j], prepend=0), "<i8") for i, j in cuts]
+        columns |= {"second": [pack(second[i:j], "<i8") for i, j in cuts], "n": [pack(times[i:j]) for i, j in cuts]}
         whole = _rows(names, kinds, 1, {"group": [group], "items": [pack(following)]})
-        return pa.Table.from_batches([whole, _rows(names, kinds, len(times), columns)])
+        return pa.Table.from_batches([whole, _rows(names, kinds, len(filled), columns)])
 
     texts = parts.filter("items IS NOT NULL").select("group", "items")
     return texts.groupBy("group").cogroup(found.groupBy("home")).applyInArrow(pair, PAIRS)
 
 
-def _frequent(parts: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases with at least ``least`` occurrences over all groups, and their places in the groups.
-
-    A phrase's id is the number of its first row once rows are sorted by phrase.
+def _frequent_pairs(parts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs with at least ``least`` occurrences over all groups, and their places in the groups."""
+    names = [part.split()[0] for part in COUNTED.split(", ")]
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+
+    def count_bucket(table: pa.Table) -> pa.Table:
+        first = [np.cumsum(unpack(data, "<i8")) for data in table.column("first").to_pylist()]
+        place = np.concatenate([np.arange(len(f)) + start for f, start in zip(first, table.column("start").to_pylist())])
+        owner = np.repeat(np.arange(len(first)), [len(f) for f in first])
+        first, second = np.concatenate(first), _numbers(table.column("second"), "<i8")
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        is_new = np.ones(len(order), bool)
+        is_new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+        number = np.cumsum(is_new) - 1
+        total = np.bincount(number, _numbers(table.column("n"), "<i4")[order]).astype("i8")
+        frequent = total >= least
+        ids = (table.column("bucket")[0].as_py() << 32) + np.cumsum(frequent) - 1
+        chosen = {"id": ids[frequent], "first": first[is_new][frequent], "second": second[is_new][frequent], "n": total[frequent]}
+        # Tell every group which of its pairs are frequent.
+        kept = np.flatnonzero(frequent[number])
+        kept = kept[np.argsort(owner[order[kept]], kind="stable")]
+        homes, begin = np.unique(owner[order[kept]], return_index=True)
+        own = [kept[i:j] for i, j in zip(begin, [*begin[1:], len(kept)])]
+        answers = {"home": table.column("group").to_numpy()[homes], "place": [pack(place[order[k]]) for k in own]}
+        answers |= {"phrase": [pack(ids[number[k]], "<i8") for k in own], "total": [pack(total[number[k]], "<i8") for k in own]}
+        sizes = len(chosen["id"]), len(homes)
+        return pa.Table.from_batches([_rows(names, kinds, size, c) for size, c in zip(sizes, (chosen, answers))])
+
+    pairs = parts.filter("bucket IS NOT NULL").drop("items")
+    counted = saved(pairs.groupBy("bucket").applyInArrow(count_bucket, COUNTED), "phrases")
+    answers = counted.filter("home IS NOT NULL").select("home", "place", "phrase", "total")
+    return counted.filter("id IS NOT NULL").select("id", "first", "second", "n"), answers
+
+
+def _frequent_words(parts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Words with at least ``least`` occurrences over all groups, and their places in the groups.
+
+    A word's id is the number of its first row once rows are sorted by word.
     """
+    keys = ["lang", "phrase"]
     rows = parts.filter("place IS NOT NULL").select("group", "place", *keys, "n")
     rows = rows.repartition(*keys).sortWithinPartitions(*keys).withColumn("row", F.monotonically_increasing_id())
     whole = Window.partitionBy(*keys)
     counted = rows.select("group", "place", *keys, "row", F.sum("n").over(whole).alias("n"), F.min("row").over(whole).alias("id"))
     is_first = (F.col("row") == F.col("id")).alias("is_first")
-    # The text or parts of a phrase are kept in its first row only.
+    # The text of a word is kept in its first row only.
     kept = [F.when(F.col("row") == F.col("id"), F.col(key)).alias(key) for key in keys]
     counted = saved(counted.filter(F.col("n") >= least).select("group", "place", *kept, "n", "id", is_first), "phrases")
-    phrases = counted.filter("is_first").select("id", *keys, "n")
-    return phrases, counted.select(F.col("group").alias("home"), "place", "id", "n")
+    words = counted.filter("is_first").select("id", *keys, "n")
+    return words, counted.select(F.col("group").alias("home"), "place", F.col("id").alias("phrase"), F.col("n").alias("total"))
 
 
 def _described(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -193,12 +250,14 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     """
     parts = saved(_words(docs), "phrase-words")
     sizes = parts.filter("place IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("size"))
-    words, places = _frequent(parts, ["lang", "phrase"], least)
+    words, places = _frequent_words(parts, least)
+    # As many buckets as groups, so that none grows with the corpus.
+    buckets = max(shuffle_partitions(docs.sparkSession), parts.filter("items IS NOT NULL").count())
     none = F.array().cast("array<bigint>")
     levels = [words.select("id", "lang", "phrase", F.col("phrase").alias("last"), "n", none.alias("lefts"), none.alias("rights"))]
     for _ in range(2, LONGEST + 1):
-        parts = saved(_pairs(parts, places), "phrase-pairs")
-        phrases, places = _frequent(parts, ["first", "second"], least)
+        parts = saved(_pairs(parts, places, buckets), "phrase-pairs")
+        phrases, places = _frequent_pairs(parts, least)
         levels.append(saved(_described(phrases, levels[-1]), "phrase-texts"))
     candidates = None
     for words_in, phrases in enumerate(levels[1:], 2):
