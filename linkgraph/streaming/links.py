@@ -9,7 +9,9 @@ batch runs again after a failure, so a restart neither loses nor repeats a batch
   ``links``; stateless.
 * ``in_link_count_stream``: a streaming ``groupBy(dst).count()`` in update mode; each
   batch writes the ids whose counts changed, with their new totals, to ``counts``.
-  The current table is the latest total per id.
+  The current table is the latest total per id.  Every 16th batch first saves the whole
+  table so far to ``snapshots``, so reading it takes one snapshot and at most 16 batches,
+  however long the stream has run.
 * with ``leaderboard_n``: after each batch the top-n leaderboard is rebuilt from the
   previous leaderboard and the changed counts only.  Counts never decrease, so an id
   outside the old leaderboard that did not change cannot enter the new one.
@@ -25,6 +27,9 @@ from linkgraph.operators.topn import top_n, with_titles
 from linkgraph.plans.state import committed
 from linkgraph.sources.links import LINK_LINES_SCHEMA, edges_from_lines, with_parsed
 
+SNAPSHOT_EVERY = 16  # batches
+COUNTS_SCHEMA = "id bigint, in_links bigint"
+
 
 def read_link_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of (path, line_no, line) rows from Parquet files arriving in ``source``."""
@@ -87,11 +92,14 @@ def in_link_count_stream(
     counts = edges_from_lines(lines).groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            before = _counts_after(spark, folder, batch_id - 1)
+            before.write.mode("overwrite").parquet(_batch_path(folder, "snapshots", batch_id))
         changed.write.mode("overwrite").parquet(_batch_path(folder, "counts", batch_id))
         if leaderboard_n is None:
             return
         fresh = spark.read.parquet(_batch_path(folder, "counts", batch_id)).select("id", "in_links")
-        previous = _latest_leaderboard(spark, folder, before=batch_id)
+        previous = _leaderboard(spark, folder, batch_id - 1)
         pool = fresh if previous is None else fresh.unionByName(previous.select("id", "in_links"))
         pool = pool.groupBy("id").agg(F.max("in_links").alias("in_links"))
         board = top_n(pool, "in_links", leaderboard_n)
@@ -106,30 +114,48 @@ def in_link_count_stream(
     return _run(counts.writeStream.outputMode("update").foreachBatch(write), folder, once)
 
 
-def _batch_ids(spark: SparkSession, folder: str, table: str) -> list[int]:
-    path = f"{folder}/{table}"
-    try:
-        ids = spark.read.parquet(path).select("batch_id").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r["batch_id"] for r in ids if committed(spark, _batch_path(folder, table, r["batch_id"])))
+def _last_batch(spark: SparkSession, folder: str, table: str) -> int:
+    """The newest committed batch, or -1.  Batches have no gaps, so it is found by bisection."""
+
+    def done(batch_id: int) -> bool:
+        return committed(spark, _batch_path(folder, table, batch_id))
+
+    last, missing = -1, 0
+    while done(missing):
+        last, missing = missing, 2 * missing + 1
+    while missing - last > 1:
+        middle = (last + missing) // 2
+        last, missing = (middle, missing) if done(middle) else (last, middle)
+    return last
+
 
+def _counts_after(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The count table as it stood after a batch: the last snapshot and the batches since."""
+    start = batch_id - batch_id % SNAPSHOT_EVERY
+    while start > 0 and not committed(spark, _batch_path(folder, "snapshots", start)):
+        start -= SNAPSHOT_EVERY  # batches written before there were snapshots
+    paths = [_batch_path(folder, "counts", b) for b in range(max(start, 0), batch_id + 1)]
+    if start > 0:
+        paths.append(_batch_path(folder, "snapshots", start))
+    # Counts never decrease, so the largest total of an id is its latest.
+    return spark.read.schema(COUNTS_SCHEMA).parquet(*paths).groupBy("id").agg(F.max("in_links").alias("in_links"))
 
-def _latest_leaderboard(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    ids = [b for b in _batch_ids(spark, folder, "leaderboard") if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.parquet(_batch_path(folder, "leaderboard", ids[-1]))
+
+def _leaderboard(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    path = _batch_path(folder, "leaderboard", batch_id)
+    return spark.read.parquet(path) if batch_id >= 0 and committed(spark, path) else None
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The current (id, in_links) table: the latest total written for each id."""
-    changes = spark.read.parquet(f"{folder.rstrip('/')}/counts")
-    return changes.groupBy("id").agg(F.max_by("in_links", "batch_id").alias("in_links"))
+    """The current (id, in_links) table; empty before the first batch."""
+    folder = folder.rstrip("/")
+    last = _last_batch(spark, folder, "counts")
+    return spark.createDataFrame([], COUNTS_SCHEMA) if last < 0 else _counts_after(spark, folder, last)
 
 
 def read_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    board = _latest_leaderboard(spark, folder.rstrip("/"))
+    folder = folder.rstrip("/")
+    board = _leaderboard(spark, folder, _last_batch(spark, folder, "leaderboard"))
     if board is None:
         return spark.createDataFrame([], "id bigint, title string, in_links bigint")
     return board.select("id", "title", "in_links")

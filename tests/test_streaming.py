@@ -27,7 +27,8 @@ def _write_parts(rows, names, folder, parts, start=0):
         pq.write_table(table, f"{folder}/part-{i:02d}.parquet")
 
 
-def test_counts_leaderboard_and_quarantine_survive_restart(spark, work_dir):
+def test_counts_leaderboard_and_quarantine_survive_restart(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(link_streams, "SNAPSHOT_EVERY", 2)
     src = f"{work_dir}/in"
     rows = link_rows(LINES)
     schema = "path string, line_no bigint, line string"
@@ -50,6 +51,9 @@ def test_counts_leaderboard_and_quarantine_survive_restart(spark, work_dir):
     lines_df = spark.createDataFrame(rows, schema)
     want = sorted(tuple(r) for r in in_degree(edges_from_lines(lines_df)).collect())
     assert sorted(tuple(r) for r in link_streams.read_counts(spark, out).collect()) == want
+    # The last of five batches follows a snapshot of the four before it; nothing older is read.
+    read = {path.split("/")[-3] + "/" + path.split("/")[-2] for path in link_streams.read_counts(spark, out).inputFiles()}
+    assert read == {"snapshots/batch_id=4", "counts/batch_id=4"}
     board = [tuple(r) for r in link_streams.read_leaderboard(spark, out).orderBy(F.desc("in_links"), "id").collect()]
     batch = [tuple(r) for r in analyses.in_links_report(g, 3).collect()]
     assert board == batch
