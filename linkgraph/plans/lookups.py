@@ -10,11 +10,17 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.operators.sketches import heavy_hitters
+from linkgraph.operators.topn import top_n
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
 BACKLINKS_SCHEMA = "id bigint, title string, src bigint, src_title string, links bigint"
+# Every page with over 1 / MOST_HOT_PAGES of all links is among the hot ones.
+MOST_HOT_PAGES = 1000
+SLICES = 64
 TITLE_WORDS_SCHEMA = "word string, id bigint, rank double"
 
 
@@ -22,15 +28,34 @@ def _save_sorted(table: DataFrame, keys: list, path: str) -> None:
     table.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
 
 
-def save_backlinks(edges: DataFrame, titles: DataFrame, path: str) -> None:
-    """Save which pages link to each page, how often, and the titles of both.
+def backlinks(edges: DataFrame, titles: DataFrame) -> DataFrame:
+    """Which pages link to each page, how often, and the titles of both, dealt out in the order of ids.
 
-    Ids that name no page keep their rows, with a null title.
+    Ids that name no page keep their rows, with a null title.  Each link is shuffled twice: to
+    its source's title, and with that to its place in the index.
     """
-    links = edges.groupBy(F.col("dst").alias("id"), "src").agg(F.count("*").alias("links"))
+    # Links of the few most-linked pages are dealt over slices, so that no task gets all of a page.
+    most_linked = top_n(heavy_hitters(edges, "dst", MOST_HOT_PAGES).filter("estimate > 0"), "estimate", MOST_HOT_PAGES)
+    hot = [r["id"] for r in most_linked.collect()]
+    is_hot = F.col("id").isin(hot) if hot else F.lit(False)
+    slices = F.sequence(F.lit(0), F.lit(SLICES - 1))
     sources = titles.select(F.col("id").alias("src"), F.col("title").alias("src_title"))
-    named = links.join(sources, "src", "left").join(titles.select("id", "title"), "id", "left")
-    _save_sorted(named.select("id", "title", "src", "src_title", "links"), ["id", "src"], path)
+    links = edges.join(sources, "src", "left").withColumnRenamed("dst", "id")
+    links = links.withColumn("slice", F.when(is_hot, F.pmod("src", F.lit(SLICES)).cast("int")).otherwise(0))
+    # A page's title travels once to each of its slices, as a row without source that sorts first.
+    heads = titles.withColumn("slice", F.explode(F.when(is_hot, slices).otherwise(F.array(F.lit(0)))))
+    columns = ["id", "slice", "src", "src_title", "title"]
+    rows = links.withColumn("title", F.lit(None).cast("string")).select(*columns)
+    rows = rows.unionByName(heads.select("id", "slice", "title"), allowMissingColumns=True)
+    counted = rows.repartitionByRange("id", "slice").groupBy(*columns).agg(F.count("src").alias("links"))
+    page = Window.partitionBy("id", "slice").orderBy("src")
+    named = counted.withColumn("title", F.first("title").over(page)).filter("src IS NOT NULL")
+    return named.sortWithinPartitions("id", "slice", "src").select("id", "title", "src", "src_title", "links")
+
+
+def save_backlinks(edges: DataFrame, titles: DataFrame, path: str) -> None:
+    """Save ``backlinks`` so that one page's part is read by its id."""
+    backlinks(edges, titles).write.option("compression", "zstd").parquet(path)
 
 
 def read_backlinks(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Saved indexes, hub scores, distances and delivered counts on small graphs made up here."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -104,3 +105,24 @@ def test_delivered_files_replace_their_old_counts(spark, work_dir):
     lines(b=["x"]).select("path").write.parquet(f"{work_dir}/files/delivery=stopped")
     deliver_link_files(spark, lines(c=["9: 8"]), work_dir, emptied=["b"])
     assert counts() == {8: 1}
+
+
+def test_backlinks_of_a_page_with_very_many_links_keep_their_titles(spark, work_dir, monkeypatch):
+    """The most-linked pages are dealt over slices; titles may be null and ids may name no page."""
+    monkeypatch.setattr(lookups, "MOST_HOT_PAGES", 2)
+    sources = [*range(1, 301), *range(1, 11)]
+    pages = [f"t{i}" if i % 7 else None for i in range(1, 300)]
+    graph = make_graph(spark, pages, [f"{i}: 2 7 {i}" for i in sources] + ["1: 999"])
+    lookups.save_backlinks(graph.edges, graph.titles, f"{work_dir}/backlinks")
+    title = dict(enumerate(pages, 1))
+    count = Counter([(d, s) for s in sources for d in (2, 7, s)] + [(999, 1)])
+    found = lookups.read_backlinks(spark, f"{work_dir}/backlinks").collect()
+    assert Counter(map(tuple, found)) == Counter((d, title.get(d), s, title.get(s), n) for (d, s), n in count.items())
+
+
+def test_each_link_of_the_backlinks_is_shuffled_twice(spark, work_dir):
+    """Rows with both titles are not shuffled again, which would take most of the disk."""
+    graph = make_graph(spark, ["A" * 50, "B" * 50], ["1: 2", "2: 1"])
+    plan = lookups.backlinks(graph.edges, graph.titles)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1
+    assert plan.count("hashpartitioning(dst") == plan.count("hashpartitioning(id") == 0
