@@ -1,7 +1,11 @@
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from linkgraph.operators.rank import build_transitions, iterate_ranks
+from linkgraph.operators.hubs import hubs_and_authorities
 from linkgraph.plans import ranking
 from tests.graphs import golden, make_graph
 
@@ -142,3 +146,38 @@ def test_source_with_a_third_of_links_is_hot_by_default(spark):
     state = iterate_ranks(t, g.page_ids(), g.num_pages, [0.85], 1).collect()
     total = sum(r["rank_0"] for r in state)
     assert total == pytest.approx(0.85 + 0.15, abs=1e-9)  # no page is dangling
+
+
+def _shuffle_files(spark) -> set[str]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {name for top in folders for _, _, names in os.walk(str(top)) for name in names if name.endswith(".data")}
+
+
+def _left_on_disk(spark, before: set[str], most: int) -> int:
+    """New shuffle files, once at most ``most`` are left or 20 seconds have passed: they are deleted in the background."""
+    for _ in range(40):
+        if len(_shuffle_files(spark) - before) <= most:
+            break
+        time.sleep(0.5)
+    return len(_shuffle_files(spark) - before)
+
+
+def test_rounds_of_ranks_leave_no_shuffle_files(spark):
+    graph = golden(spark, "multi")
+    transitions, pages = graph.transitions, graph.page_ids()
+    transitions.table().count()  # kept in memory from now on
+    before = _shuffle_files(spark)
+    last = iterate_ranks(transitions, pages, graph.num_pages, [0.85], 4)
+    assert _left_on_disk(spark, before, 0) == 0
+    assert last.count() == graph.num_pages
+    graph.release()
+
+
+def test_rounds_of_hub_scores_leave_no_shuffle_files_of_links(spark):
+    graph = golden(spark, "multi")
+    edges, pages = graph.known_edges(), graph.page_ids()
+    before = _shuffle_files(spark)
+    hubs_and_authorities(edges, pages, graph.num_pages, 4)
+    # Each half round asks for one row of totals, which takes one tiny file for each task.
+    rounds = 8
+    assert _left_on_disk(spark, before, rounds * 8) <= rounds * 8
