@@ -1,6 +1,9 @@
 """Serving submitted runs, checked against running each request on its own."""
 
+import pytest
+
 from linkgraph.plans import analyses, ranking
+from linkgraph.plans import requests as run_requests
 from linkgraph.operators.topn import with_place
 from linkgraph.plans.requests import requested_report_files, run_requested_reports, validate_run_requests
 from tests.graphs import golden
@@ -82,3 +85,24 @@ def test_long_reports_are_numbered_in_parallel(spark):
     want = sorted(range(5000), key=lambda i: (-(i * 7919 % 613), i))
     assert [places[i] for i in want] == list(range(1, 5001))
     assert with_place(scores.limit(0), "score", 10**6).count() == 0
+
+
+def test_links_carry_one_number_for_all_damping_factors(spark, monkeypatch):
+    """Also factors whose last round is passed leave the vector."""
+    columns = []
+
+    def watched(graph, pages, dampings, rounds, save_round, **options):
+        def save(k, vector):
+            columns.append((len(dampings), len(vector.columns)))
+            return save_round(k, vector)
+
+        return ranking.iterate(graph, pages, dampings, rounds, save_round=save, **options)
+
+    monkeypatch.setattr(run_requests, "iterate", watched)
+    asked = [(i, "rank", 3, b, k, None, None) for i, (b, k) in enumerate([(0.5, 1), (0.8, 2), (0.9, 3)])]
+    got = run_requested_reports(golden(spark, "basic"), spark.createDataFrame(asked, SCHEMA)).collect()
+    assert columns == [(1, 5), (1, 4), (1, 3)]
+    for run, _, n, b, k, _, _ in asked:
+        want = ranking.rank_report(golden(spark, "basic"), b, k, n).collect()
+        found = sorted((r["place"], r["id"], r["score"]) for r in got if r["run_id"] == run)
+        assert [(i, s) for _, i, s in found] == [(r["id"], pytest.approx(r["rank"], rel=1e-12)) for r in want]
