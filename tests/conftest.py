@@ -30,3 +30,9 @@ def data_root():
 @pytest.fixture()
 def work_dir():
     return tempfile.mkdtemp(prefix="linkgraph-test-")
+
+
+@pytest.fixture(autouse=True)
+def empty_cache(spark):
+    """Tables that an earlier test kept in memory don't count as left behind by this one."""
+    spark.catalog.clearCache()

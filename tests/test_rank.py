@@ -181,3 +181,9 @@ def test_rounds_of_hub_scores_leave_no_shuffle_files_of_links(spark):
     # Each half round asks for one row of totals, which takes one tiny file for each task.
     rounds = 8
     assert _left_on_disk(spark, before, rounds * 8) <= rounds * 8
+
+
+def test_the_transition_table_leaves_memory(spark):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    ranking.rank_vector(golden(spark, "multi"), 0.85, 2)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= kept
