@@ -69,9 +69,8 @@ def dangling_ids(graph: LinkGraph) -> DataFrame:
 def _flagged_pages(graph: LinkGraph) -> DataFrame:
     """(id, dangling) for every page, materialized once: 1 for pages without known out-links."""
     dangling = dangling_ids(graph).select("id", F.lit(1).alias("dangling"))
-    return materialize_round(
-        graph.page_ids().join(dangling, "id", "left").select("id", F.coalesce("dangling", F.lit(0)).alias("dangling"))
-    )
+    pages = graph.page_ids().join(dangling, "id", "left").select("id", F.coalesce("dangling", F.lit(0)).alias("dangling"))
+    return materialize_round(pages.repartitionByRange("id").sortWithinPartitions("id"))
 
 
 def rank_mass_by_round(graph: LinkGraph, damping: float = 0.85, rounds: int = 10) -> DataFrame:
