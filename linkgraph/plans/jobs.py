@@ -113,17 +113,18 @@ def in_links_job(
 
 
 def _saved_transitions(job: JobFolder, link_lines: DataFrame, num_pages: int) -> Transitions:
-    """The job's transition table, from an earlier run if that saved it."""
-    if job.done("transitions") and job.done("hot_sources"):
-        table = job.spark.read.schema(TRANSITIONS_SCHEMA).parquet(job.path("transitions"))
-        hot = [r["src"] for r in job.spark.read.parquet(job.path("hot_sources")).collect()]
-        return transitions_from_table(table, hot, table.count())
-    transitions = build_transitions(known_links(edges_from_lines(link_lines), num_pages))
-    transitions.table().write.mode("overwrite").parquet(job.path("transitions"))
-    job.spark.createDataFrame([(h,) for h in transitions.hot_sources], "src bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(job.path("hot_sources"))
-    return transitions
+    """The job's transition table, read back from storage; an earlier run may have saved it."""
+    if not (job.done("transitions") and job.done("hot_sources")):
+        built = build_transitions(known_links(edges_from_lines(link_lines), num_pages))
+        try:
+            _parquet(built.table(), job.path("transitions"))
+            hot = job.spark.createDataFrame([(h,) for h in built.hot_sources], "src bigint")
+            _parquet(hot.coalesce(1), job.path("hot_sources"))
+        finally:
+            built.unpersist()
+    table = job.spark.read.schema(TRANSITIONS_SCHEMA).parquet(job.path("transitions"))
+    hot = [r["src"] for r in job.spark.read.parquet(job.path("hot_sources")).collect()]
+    return transitions_from_table(table, hot, table.count())
 
 
 def rank_job(
