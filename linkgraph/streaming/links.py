@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.topn import top_n, with_titles
 from linkgraph.plans.state import committed
-from linkgraph.sources.links import LINK_LINES_SCHEMA, edges_from_lines, with_parsed
+from linkgraph.sources.links import LINK_LINES_SCHEMA, edges_from_lines, quarantine_link_lines
 
 SNAPSHOT_EVERY = 16  # batches
 COUNTS_SCHEMA = "id bigint, in_links bigint"
@@ -57,14 +57,9 @@ def quarantine_stream(lines: DataFrame, folder: str, once: bool = True):
     folder = folder.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed(batch).persist()
-        parsed.filter(F.col("parsed").isNull()).select("path", "line_no", "line").write.mode("overwrite").parquet(
-            _batch_path(folder, "quarantine", batch_id)
-        )
-        parsed.filter(F.col("parsed").isNotNull()).select(
-            F.col("parsed.src").alias("src"), F.explode("parsed.dsts").alias("dst")
-        ).write.mode("overwrite").parquet(_batch_path(folder, "links", batch_id))
-        parsed.unpersist()
+        # The compressed files are read twice: parsed lines kept in memory are many times larger.
+        for table, rows in (("quarantine", quarantine_link_lines(batch)), ("links", edges_from_lines(batch))):
+            rows.write.mode("overwrite").parquet(_batch_path(folder, table, batch_id))
 
     return _run(lines.writeStream.foreachBatch(write), folder, once)
 
