@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.operators.degrees import (
+    dealt_by_pair,
     degree_histogram,
     degree_per_page,
     in_degree,
@@ -150,7 +151,7 @@ def graph_summary(graph: LinkGraph) -> DataFrame:
     """One row profiling the graph and its dump.
 
     The dump is parsed once into the table of distinct (source, target) pairs with their
-    copy counts — partial aggregation folds repeats before the shuffle — and that table,
+    copy counts, in tasks of bounded size, and that table,
     checkpointed to shared storage, answers every link figure: totals directly, degrees
     by two small aggregations.  Only scalars reach the driver.
     """
@@ -162,7 +163,7 @@ def graph_summary(graph: LinkGraph) -> DataFrame:
     ).first()
     known = F.col("src").between(1, n) & F.col("dst").between(1, n)
     pairs = materialize(
-        graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).withColumn("known", known.cast("int"))
+        dealt_by_pair(graph.edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")).withColumn("known", known.cast("int"))
     )
     links, known_count, self_count, distinct_pairs = pairs.agg(
         F.sum("c"),
