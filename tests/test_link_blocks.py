@@ -27,3 +27,22 @@ def test_rounds_from_blocks_equal_rounds_from_joins_and_move_no_links(spark, mon
     links_side = _plan(block_round(links, start, pages, n, [0.85, 0.5])).split("targets")[2]
     assert "Exchange" not in links_side
     links.unpersist()
+
+
+def test_more_links_than_expected_for_the_pages_get_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "LINKS_PER_BLOCK", 100)
+    links = spark.range(900).selectExpr("id % 7 + 1 src", "id % 5 + 1 dst")
+    assert link_blocks.link_blocks(links, 7).side == 3
+
+
+def test_links_are_read_once_to_pack_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.range(50).selectExpr("id % 7 + 1 src", "id % 5 + 1 dst").mapInArrow(counted, "src bigint, dst bigint")
+    link_blocks.link_blocks(links, 7)
+    assert read.value == 50
